@@ -200,7 +200,9 @@ class Staging:
         """
         acc = self._accepted_broadcast().select("batch", "month", "fill_value")
         s = self.summary.join(acc, "batch")
-        passengers = F.col("pc_int_sum") + (F.col("trips") - F.col("pc_known")) * F.col("fill_value")
+        passengers = F.coalesce(F.col("pc_int_sum"), F.lit(0)) + (F.col("trips") - F.col("pc_known")) * F.col(
+            "fill_value"
+        )
         extra = [c for c in ("dist_max", "dist_min", "tip_sum", "tip_n") if c in s.columns]
         return s.select(
             "batch",
@@ -211,7 +213,7 @@ class Staging:
             "pick_up",
             "drop_off",
             "trips",
-            F.coalesce(passengers, F.lit(0)).cast("long").alias("passengers"),
+            passengers.cast("long").alias("passengers"),
             *extra,
         )
 

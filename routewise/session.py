@@ -12,6 +12,7 @@ def build_session(
     app_name: str = "routewise",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> SparkSession:
     """Build (or reuse) a session tuned for the route jobs.
 
@@ -30,6 +31,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
