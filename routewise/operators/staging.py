@@ -48,6 +48,22 @@ class RejectedBatchError(ValueError):
     """A batch that a job must load was rejected by the staging rules."""
 
 
+def summary_measures(columns: list[str]) -> list:
+    """Additive per-cell measures of the staging summary (they re-aggregate by sum, max, min)."""
+    pc = null_if_nan(F.col("passenger_count"))
+    aggs = [
+        F.count(F.lit(1)).alias("trips"),
+        F.count(pc).alias("pc_known"),
+        F.sum(pc).alias("pc_sum"),
+        F.sum(truncate_to_int(pc)).alias("pc_int_sum"),
+    ]
+    if "trip_distance" in columns:
+        aggs += [F.max("trip_distance").alias("dist_max"), F.min("trip_distance").alias("dist_min")]
+    if "tip_amount" in columns:
+        aggs += [F.sum("tip_amount").alias("tip_sum"), F.count("tip_amount").alias("tip_n")]
+    return aggs
+
+
 class Staging:
     """Staging of many batches in one job.
 
@@ -64,8 +80,10 @@ class Staging:
         batch_col: str = "source_file",
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         check_duplicates: bool = True,
+        summary: DataFrame | None = None,
     ):
-        require_columns(trips, (batch_col, PICKUP, "PULocationID", "DOLocationID", "passenger_count"))
+        if summary is None:
+            require_columns(trips, (batch_col, PICKUP, "PULocationID", "DOLocationID", "passenger_count"))
         self.trips = trips
         self.batch_col = batch_col
         self.max_broadcast_rows = max_broadcast_rows
@@ -74,7 +92,11 @@ class Staging:
             n_zones = validate_lookup(lookup)
             names = zone_names(lookup)
             self.names = F.broadcast(names) if n_zones <= max_broadcast_rows else names
-        self.summary = self._summarise().persist(StorageLevel.MEMORY_AND_DISK)
+        if summary is None:
+            summary = self._summarise()
+        elif self.names is not None:
+            summary = resolve_zone_ids(summary, self.names, "pu_id", "do_id")
+        self.summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         self.stats = self._batch_stats().persist(StorageLevel.MEMORY_AND_DISK)
         self.n_batches = self.stats.count()
         if check_duplicates:
@@ -82,25 +104,24 @@ class Staging:
 
     # ---- per-batch statistics -------------------------------------------------
 
+    @classmethod
+    def from_summary(cls, summary: DataFrame, lookup: DataFrame | None, **kwargs) -> "Staging":
+        """Staging from rows already aggregated to the summary grain.
+
+        ``summary`` holds ``batch, pickup_month, pu_id, do_id`` and the additive
+        measures of :func:`summary_measures` (for example the state of a
+        streaming aggregation). Row-level output is not available then.
+        """
+        return cls(None, lookup, summary=summary, **kwargs)
+
     def _summarise(self) -> DataFrame:
         t = self.trips
-        pc = null_if_nan(F.col("passenger_count"))
-        aggs = [
-            F.count(F.lit(1)).alias("trips"),
-            F.count(pc).alias("pc_known"),
-            F.sum(pc).alias("pc_sum"),
-            F.sum(truncate_to_int(pc)).alias("pc_int_sum"),
-        ]
-        if "trip_distance" in t.columns:
-            aggs += [F.max("trip_distance").alias("dist_max"), F.min("trip_distance").alias("dist_min")]
-        if "tip_amount" in t.columns:
-            aggs += [F.sum("tip_amount").alias("tip_sum"), F.count("tip_amount").alias("tip_n")]
         summary = t.groupBy(
             F.col(self.batch_col).alias("batch"),
             month_start(F.col(PICKUP)).alias("pickup_month"),
             F.col("PULocationID").alias("pu_id"),
             F.col("DOLocationID").alias("do_id"),
-        ).agg(*aggs)
+        ).agg(*summary_measures(t.columns))
         if self.names is None:
             return summary
         return resolve_zone_ids(summary, self.names, "pu_id", "do_id")
