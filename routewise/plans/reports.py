@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.operators import approx as A
 from routewise.operators import reports as R
+from routewise.operators.flow import zone_flow_rank as flow_rank
 from routewise.operators.history import history_changes
 from routewise.operators.ranking import latest_leaderboard, route_rank_monthly as rank_routes
 from routewise.operators.staging import Staging, batch_month_stats as stats_of
@@ -155,3 +157,27 @@ def latest_history_snapshot(history: DataFrame) -> DataFrame:
     return history.join(F.broadcast(latest), F.col("month") == F.col("_latest")).select(
         "pick_up", "drop_off", "rank"
     )
+
+
+def approx_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.count_min_route_counts(trip_staging(spark, folder).rows())
+
+
+def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.top_routes(trip_staging(spark, folder).route_trips())
+
+
+def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_routes(trip_staging(spark, folder).rows())
+
+
+def approx_destinations_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_destinations_per_zone(trip_staging(spark, folder).rows())
+
+
+def approx_trip_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distance_quantiles(trip_staging(spark, folder).rows("trip_distance"))
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return flow_rank(trip_staging(spark, folder).route_trips())
