@@ -98,8 +98,15 @@ class Staging:
             summary = resolve_zone_ids(summary, self.names, "pu_id", "do_id")
         self.summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
         self.stats = self._batch_stats().persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_batches = self.stats.count()
-        if check_duplicates:
+        # One action: the batch count (which bounds the broadcast of per-batch
+        # values) and the number of accepted batches that repeat a month.
+        accepted_month = F.when(F.col("accepted"), F.col("month"))
+        check = self.stats.agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.count(accepted_month) - F.count_distinct(accepted_month)).alias("repeats"),
+        ).collect()[0]
+        self.n_batches = check.n
+        if check_duplicates and check.repeats:
             self.check_duplicate_months()
 
     # ---- per-batch statistics -------------------------------------------------
@@ -127,58 +134,47 @@ class Staging:
         return resolve_zone_ids(summary, self.names, "pu_id", "do_id")
 
     def _batch_stats(self) -> DataFrame:
-        s = self.summary
+        """One row per batch, in two aggregations over the (small) summary."""
         if self.names is None:
             bad_ids = F.lit(None).cast("long")
         else:
             bad_ids = F.when(F.col("pick_up").isNull() | F.col("drop_off").isNull(), F.col("trips")).otherwise(0)
-        per_month = (
-            s.where(F.col("pickup_month").isNotNull())
-            .groupBy("batch", "pickup_month")
-            .agg(F.sum("trips").alias("n"))
-        )
-        modal = per_month.groupBy("batch").agg(
-            F.min_by("pickup_month", F.struct(-F.col("n"), F.col("pickup_month"))).alias("month_date")
-        )
-        totals = s.groupBy("batch").agg(
-            F.sum("trips").alias("rows"),
-            F.sum(F.when(F.col("pickup_month").isNull(), F.col("trips")).otherwise(0)).alias("null_pickups"),
+        per_month = self.summary.groupBy("batch", "pickup_month").agg(
+            F.sum("trips").alias("n"),
             F.sum("pc_known").alias("pc_known"),
             F.sum("pc_sum").alias("pc_sum"),
-            F.sum(bad_ids).alias("bad_id_rows"),
+            F.sum(bad_ids).alias("bad"),
         )
-        stray = (
-            per_month.join(modal, "batch")
-            .groupBy("batch")
-            .agg(
-                F.sum(F.when(F.col("pickup_month") != F.col("month_date"), F.col("n")).otherwise(0)).alias(
-                    "other_month_pickups"
-                )
-            )
+        timed = F.col("pickup_month").isNotNull()
+        per_batch = per_month.groupBy("batch").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(~timed, F.col("n")).otherwise(0)).alias("null_pickups"),
+            # Most pick-ups first, then the earliest month: the least (-n, month).
+            F.min(F.when(timed, F.struct((-F.col("n")).alias("neg_n"), F.col("pickup_month").alias("m")))).alias(
+                "best"
+            ),
+            F.sum("pc_known").alias("pc_known"),
+            F.sum("pc_sum").alias("pc_sum"),
+            F.sum("bad").alias("bad_id_rows"),
         )
         mean = F.when(F.col("pc_known") > 0, F.col("pc_sum") / F.col("pc_known"))
-        month = month_label(F.col("month_date"))
-        return (
-            totals.join(modal, "batch", "left")
-            .join(stray, "batch", "left")
-            .select(
-                "batch",
-                month.alias("month"),
-                previous_month_label(month).alias("previous_month"),
-                F.col("month_date"),
-                mean.alias("passenger_mean"),
-                truncate_to_int(mean).alias("fill_value"),
-                F.col("rows"),
-                F.col("null_pickups"),
-                F.coalesce(F.col("other_month_pickups"), F.lit(0)).alias("other_month_pickups"),
-                (F.col("rows") - F.col("pc_known")).alias("null_passengers"),
-                F.col("bad_id_rows"),
-                (
-                    F.col("month_date").isNotNull()
-                    & (F.col("pc_known") > 0)
-                    & (F.col("bad_id_rows") == 0)
-                ).alias("accepted"),
-            )
+        month_date = F.col("best.m")
+        month = month_label(month_date)
+        return per_batch.select(
+            "batch",
+            month.alias("month"),
+            previous_month_label(month).alias("previous_month"),
+            month_date.alias("month_date"),
+            mean.alias("passenger_mean"),
+            truncate_to_int(mean).alias("fill_value"),
+            F.col("rows"),
+            F.col("null_pickups"),
+            F.coalesce(F.col("rows") - F.col("null_pickups") + F.col("best.neg_n"), F.lit(0)).alias(
+                "other_month_pickups"
+            ),
+            (F.col("rows") - F.col("pc_known")).alias("null_passengers"),
+            F.col("bad_id_rows"),
+            (month_date.isNotNull() & (F.col("pc_known") > 0) & (F.col("bad_id_rows") == 0)).alias("accepted"),
         )
 
     def check_duplicate_months(self) -> None:

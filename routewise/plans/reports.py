@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from routewise.operators import approx as A
 from routewise.operators import reports as R
+from routewise.functions.cleaning import null_if_nan, truncate_to_int
 from routewise.operators.flow import zone_flow_rank as flow_rank
+from routewise.operators.forecast import route_demand_forecast as demand_forecast
+from routewise.operators.imputation import predict_passengers, train_passenger_model
+from routewise.operators.lookup import resolve_zone_ids
 from routewise.operators.history import history_changes
 from routewise.operators.ranking import latest_leaderboard, route_rank_monthly as rank_routes
 from routewise.operators.staging import Staging, batch_month_stats as stats_of
@@ -151,14 +155,6 @@ def history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history_changes(rank_routes(trip_staging(spark, folder).route_trips()))
 
 
-def latest_history_snapshot(history: DataFrame) -> DataFrame:
-    """The rows of the greatest month of ``history``, without the month column."""
-    latest = history.agg(F.max("month").alias("_latest"))
-    return history.join(F.broadcast(latest), F.col("month") == F.col("_latest")).select(
-        "pick_up", "drop_off", "rank"
-    )
-
-
 def approx_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.count_min_route_counts(trip_staging(spark, folder).rows())
 
@@ -181,3 +177,30 @@ def approx_trip_distance_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     return flow_rank(trip_staging(spark, folder).route_trips())
+
+
+def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's trips and rank per route from a trend over the last six months."""
+    st = trip_staging(spark, folder)
+    months = [r.month for r in st.accepted().select("month").collect()]
+    return demand_forecast(st.route_trips(), months)
+
+
+def passenger_count_model_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows whose missing passenger counts come from the median model, not the file mean.
+
+    Columns: ``month, pick_up, drop_off, passenger_count, imputed``.
+    """
+    trips = trip_records(spark, folder)
+    st = Staging(trips, location_lookup(spark, folder))
+    accepted = trips.join(st._accepted_broadcast().select(F.col("batch").alias("source_file"), "month"), "source_file")
+    model = train_passenger_model(accepted)
+    named = resolve_zone_ids(predict_passengers(accepted, model), st.names, how="inner")
+    known = truncate_to_int(null_if_nan(F.col("passenger_count")))
+    return named.select(
+        "month",
+        "pick_up",
+        "drop_off",
+        F.coalesce(known, F.col("predicted_passengers")).alias("passenger_count"),
+        known.isNull().alias("imputed"),
+    )
