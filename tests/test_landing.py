@@ -164,3 +164,16 @@ def test_quoted_fields_and_layouts(spark):
     a = layouts["land/2023-01/a.csv"]
     assert a.header[-1] == "total_amount" and a.has_required
     assert (a.data_lines, a.empty_lines, a.crlf_lines) == (1, 1, 2)
+
+
+def test_manifest_digest_spans_arrow_batches(spark, sf_small):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.file_path: r.sha1 for r in input_manifest(landing_lines(spark, sf_small)).collect()}
+    finally:
+        spark.conf.set(key, old)
+    for path, lines in read_files(sf_small).items():
+        content = b"".join(line.encode("utf-8") + b"\n" for _, line in lines)
+        assert got[path] == hashlib.sha1(content).hexdigest()
