@@ -204,3 +204,16 @@ def passenger_count_model_fill(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(known, F.col("predicted_passengers")).alias("passenger_count"),
         known.isNull().alias("imputed"),
     )
+
+
+def rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery the staging rules reject, with the reasons and the bad zone ids found."""
+    st = trip_staging(spark, folder)
+    bad_ids = (
+        R.unmatched_location_ids(st)
+        .groupBy(F.col("source_file").alias("batch"))
+        .agg(F.array_sort(F.collect_set(F.coalesce(F.col("location_id").cast("string"), F.lit("null")))).alias("bad_ids"))
+    )
+    return st.rejected().join(bad_ids, "batch", "left").select(
+        F.col("batch").alias("source_file"), "month", "reason", F.coalesce("bad_ids", F.array().cast("array<string>")).alias("bad_ids")
+    )
