@@ -21,6 +21,12 @@ from routewise.functions.months import month_index
 from routewise.operators.ranking import rank_by
 
 
+FORECAST_SCHEMA = (
+    "month STRING, pick_up STRING, drop_off STRING, forecast_trips DOUBLE, forecast_rank INT, "
+    "months_fitted INT, last_trips BIGINT"
+)
+
+
 def _label(idx: int) -> str:
     return f"{(idx - 1) // 12:04d}-{(idx - 1) % 12 + 1:02d}"
 
@@ -33,7 +39,8 @@ def route_demand_forecast(route_trips: DataFrame, accepted_months: list[str], wi
     """
     idx = sorted({int(m[:4]) * 12 + int(m[5:7]) for m in accepted_months})
     if not idx:
-        raise ValueError("no accepted month to forecast from")
+        # Nothing accepted: an empty forecast with the usual columns.
+        return route_trips.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     latest = idx[-1]
     # Months are counted back from the latest (0, -1, ...), which keeps the sums small.
     fit = [x - latest for x in idx if x > latest - window]

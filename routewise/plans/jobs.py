@@ -39,9 +39,10 @@ def _single_batch(staging: Staging, batch: str) -> str:
             bad = staging.summary.where(
                 (F.col("batch") == F.lit(batch)) & (F.col("pick_up").isNull() | F.col("drop_off").isNull())
             )
+            pu = bad.where(F.col("pick_up").isNull()).select(F.col("pu_id").alias("id"))
+            do = bad.where(F.col("drop_off").isNull()).select(F.col("do_id").alias("id"))
             ids = sorted(
-                {str(r.pu_id) for r in bad.where(F.col("pick_up").isNull()).select("pu_id").distinct().limit(50).collect()}
-                | {str(r.do_id) for r in bad.where(F.col("drop_off").isNull()).select("do_id").distinct().limit(50).collect()}
+                "null" if r.id is None else str(r.id) for r in pu.union(do).distinct().limit(50).collect()
             )
             detail = f"; bad ids: {', '.join(ids)}"
         raise RejectedBatchError(f"batch {batch!r} rejected: {reason}{detail}")

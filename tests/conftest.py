@@ -55,6 +55,28 @@ def odd_dir():
     return path
 
 
+@pytest.fixture(scope="session")
+def odd_accepted_dir(odd_dir):
+    """The odd tables with rows holding a null or unknown zone id removed.
+
+    Every odd delivery holds such a row, so all of them would be rejected;
+    without those rows the deliveries are accepted while keeping their repeated
+    rows, null and NaN counts and stray or missing pick-up times.
+    """
+    out = tempfile.mkdtemp(prefix="routewise-odd-accepted-")
+    con = duckdb.connect()
+    trips = os.path.join(odd_dir, "trip_records.parquet")
+    lookup = os.path.join(odd_dir, "location_lookup.parquet")
+    con.execute(
+        f"""COPY (SELECT * FROM read_parquet('{trips}')
+                  WHERE PULocationID IN (SELECT location_id FROM read_parquet('{lookup}'))
+                    AND DOLocationID IN (SELECT location_id FROM read_parquet('{lookup}')))
+            TO '{out}/trip_records.parquet' (FORMAT parquet)"""
+    )
+    con.execute(f"COPY (SELECT * FROM read_parquet('{lookup}')) TO '{out}/location_lookup.parquet' (FORMAT parquet)")
+    return out
+
+
 def duck(folder: str, sql: str, tables=("trip_records", "location_lookup", "landing_lines", "prior_history")) -> pd.DataFrame:
     con = duckdb.connect()
     for t in tables:

@@ -49,3 +49,8 @@ def test_report_matches_sql_small(spark, sf_small, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_odd(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck(odd_dir, sql))
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_sql_odd_accepted(spark, odd_accepted_dir, query, sql):
+    assert_same_rows(query(spark, odd_accepted_dir), duck(odd_accepted_dir, sql))
