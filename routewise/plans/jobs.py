@@ -69,7 +69,9 @@ def update_history(warehouse: RouteWarehouse, month: str, ranked_month: DataFram
 
 def refresh_current(warehouse: RouteWarehouse, month: str) -> DataFrame:
     """Replace the snapshot with the stored history rows of ``month``, without the month."""
-    warehouse.replace_snapshot(warehouse.history_month(month).select("pick_up", "drop_off", "rank"))
+    warehouse.replace_snapshot(
+        warehouse.history_month(month).select("pick_up", "drop_off", "rank"), reads_snapshot=False
+    )
     return warehouse.snapshot()
 
 

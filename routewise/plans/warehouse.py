@@ -14,6 +14,7 @@ never duplicate rows.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +101,23 @@ class RouteWarehouse:
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Cut lineage before overwriting a table the rows were read from.
 
-        Uses a reliable checkpoint in the cluster's shared checkpoint folder.
+        The rows are written once as Parquet into the cluster's shared
+        checkpoint folder and read back, so the overwrite no longer depends on
+        the table it replaces.
         """
-        if checkpoint_root(self.spark) is None:
+        root = checkpoint_root(self.spark)
+        if root is None:
             raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) before writing history")
-        return df.checkpoint(eager=True)
+        path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _drop_history_months(self, months: list[str]) -> None:
+        """Drop the given month partitions (one statement; absent months are ignored)."""
+        if not months:
+            return
+        specs = ", ".join(f"PARTITION (month = {_month_literal(m)})" for m in months)
+        self.spark.sql(f"ALTER TABLE {self.table(HISTORY)} DROP IF EXISTS {specs}")
 
     def write_staging(self, rows: DataFrame) -> None:
         """Replace staging with the batch being loaded."""
@@ -134,10 +147,7 @@ class RouteWarehouse:
         for m in months:
             _month_literal(m)
         rows = self._materialize(changes.where(F.col("month").isin(months)))
-        for m in months:
-            self.spark.sql(
-                f"ALTER TABLE {self.table(HISTORY)} DROP IF EXISTS PARTITION (month = {_month_literal(m)})"
-            )
+        self._drop_history_months(months)
         (
             rows.select("pick_up", "drop_off", "rank", "month")
             .write.mode("append")
@@ -149,9 +159,15 @@ class RouteWarehouse:
             self.table(HISTORY)
         )
 
-    def replace_snapshot(self, rows: DataFrame) -> None:
-        """Replace the whole snapshot (never appends)."""
-        rows = self._materialize(rows.select("pick_up", "drop_off", "rank"))
+    def replace_snapshot(self, rows: DataFrame, reads_snapshot: bool = True) -> None:
+        """Replace the whole snapshot (never appends).
+
+        Rows computed from other tables (``reads_snapshot=False``) are written
+        directly; otherwise they are materialized first.
+        """
+        rows = rows.select("pick_up", "drop_off", "rank")
+        if reads_snapshot:
+            rows = self._materialize(rows)
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.table(CURRENT)} SELECT pick_up, drop_off, rank FROM {{rows}}",
             rows=rows,
@@ -161,10 +177,7 @@ class RouteWarehouse:
         """Overwrite the whole history table."""
         rows = self._materialize(rows.select("month", "pick_up", "drop_off", "rank"))
         months = [r.month for r in self.history().select("month").distinct().collect()]
-        for m in months:
-            self.spark.sql(
-                f"ALTER TABLE {self.table(HISTORY)} DROP IF EXISTS PARTITION (month = {_month_literal(m)})"
-            )
+        self._drop_history_months(months)
         self.append_history(rows)
 
     def replace_lookup(self, lookup: DataFrame) -> None:
