@@ -209,16 +209,6 @@ SELECT month, count(*) AS routes, sum(trips) AS trips,
 FROM c GROUP BY month"""
 )
 
-MONTHLY_SUMMARY_ACCEPTED = (
-    _WITH_STAGED
-    + """ SELECT month, count(*) AS trips, sum(passenger_count) AS passengers,
-       count(DISTINCT (pick_up, drop_off)) AS routes,
-       (SELECT count(DISTINCT z) FROM (SELECT pick_up AS z FROM staged s2 WHERE s2.month = staged.month
-                                       UNION SELECT drop_off FROM staged s3 WHERE s3.month = staged.month)) AS zones,
-       sum(passenger_count) / count(*) AS avg_passengers
-FROM staged GROUP BY month"""
-)
-
 UNMATCHED_LOCATION_IDS = """
 SELECT source_file, role, location_id, count(*) AS trips FROM (
   SELECT source_file, 'pick_up' AS role, PULocationID AS location_id FROM trip_records
@@ -234,3 +224,51 @@ SELECT zone, list_sort(list(location_id)) AS location_ids, list_sort(list(DISTIN
        CAST(length(zone) AS INTEGER) AS name_chars, length(zone) > 45 AS too_long
 FROM location_lookup GROUP BY zone
 """
+
+BATCH_QUALITY_REPORT = """
+WITH clean AS (
+  SELECT *, CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS pc FROM trip_records
+), mc AS (
+  SELECT source_file, date_trunc('month', lpep_pickup_datetime) AS m, count(*) AS n FROM clean
+  WHERE lpep_pickup_datetime IS NOT NULL GROUP BY source_file, date_trunc('month', lpep_pickup_datetime)
+), modal AS (
+  SELECT source_file, m FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY n DESC, m) AS rn FROM mc)
+  WHERE rn = 1
+), distinct_rows AS (
+  SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM trip_records) GROUP BY source_file
+), per_file AS (
+  SELECT c.source_file, count(*) AS rows,
+         count(*) FILTER (WHERE c.lpep_pickup_datetime IS NULL) AS null_pickups,
+         count(*) FILTER (WHERE date_trunc('month', c.lpep_pickup_datetime) <> modal.m) AS other_month_pickups,
+         count(*) FILTER (WHERE c.pc IS NULL) AS null_passengers,
+         avg(c.pc) AS passenger_mean,
+         count(c.pc) AS n_pc,
+         count(*) FILTER (WHERE pl.location_id IS NULL OR dl.location_id IS NULL) AS bad_id_rows
+  FROM clean c
+  LEFT JOIN modal ON modal.source_file = c.source_file
+  LEFT JOIN location_lookup pl ON pl.location_id = c.PULocationID
+  LEFT JOIN location_lookup dl ON dl.location_id = c.DOLocationID
+  GROUP BY c.source_file
+)
+SELECT p.source_file, p.rows, strftime(m.m, '%Y-%m') AS month, p.null_pickups, p.other_month_pickups,
+       p.null_passengers, p.passenger_mean, p.bad_id_rows, p.rows - d.n AS repeated_rows,
+       (m.m IS NOT NULL AND p.n_pc > 0 AND p.bad_id_rows = 0) AS accepted
+FROM per_file p
+LEFT JOIN modal m ON m.source_file = p.source_file
+JOIN distinct_rows d ON d.source_file = p.source_file
+"""
+
+MONTHLY_SUMMARY = f"""
+WITH q AS ({BATCH_QUALITY_REPORT}),
+staged AS ({STAGED_TRIPS}),
+acc AS (SELECT month, count(*) AS trips, sum(passenger_count) AS passengers,
+               count(DISTINCT (pick_up, drop_off)) AS routes FROM staged GROUP BY month),
+z AS (SELECT month, count(DISTINCT zone) AS zones FROM (
+        SELECT month, pick_up AS zone FROM staged UNION ALL SELECT month, drop_off FROM staged) GROUP BY month),
+f AS (SELECT month, count(*) FILTER (WHERE NOT accepted) AS rejected_files FROM q
+      WHERE month IS NOT NULL GROUP BY month)
+SELECT f.month, coalesce(acc.trips, 0) AS trips, coalesce(acc.passengers, 0) AS passengers,
+       coalesce(acc.routes, 0) AS routes, coalesce(z.zones, 0) AS zones,
+       acc.passengers / acc.trips AS avg_passengers, f.rejected_files
+FROM f LEFT JOIN acc ON acc.month = f.month LEFT JOIN z ON z.month = f.month
+"""

@@ -12,6 +12,8 @@ months, so running it twice leaves the tables as after one run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from routewise.operators.staging import RejectedBatchError, Staging
 from routewise.plans.warehouse import RouteWarehouse
 
 
+log = logging.getLogger(__name__)
+
+
 class MissingInputError(FileNotFoundError):
     """The delivery a job was asked to load is absent."""
 
@@ -49,6 +54,29 @@ def _single_batch(staging: Staging, batch: str) -> str:
     return st.month
 
 
+def stage_batches(warehouse: RouteWarehouse, staging: Staging) -> DataFrame:
+    """Write the staged rows of every accepted batch to the staging table.
+
+    Rejected batches are reported (logged with their reasons and bad zone ids)
+    before anything is written. Returns the staging table as written.
+    """
+    rejected = staging.rejected().collect()
+    if rejected:
+        bad = staging.summary.where(F.col("pick_up").isNull() | F.col("drop_off").isNull())
+        ids = (
+            bad.where(F.col("pick_up").isNull()).select("batch", F.col("pu_id").alias("id"))
+            .union(bad.where(F.col("drop_off").isNull()).select("batch", F.col("do_id").alias("id")))
+            .groupBy("batch")
+            .agg(F.array_sort(F.collect_set(F.coalesce(F.col("id").cast("string"), F.lit("null")))).alias("ids"))
+        )
+        found = {r.batch: r.ids for r in ids.collect()}
+        for r in rejected:
+            log.warning("batch %s rejected: %s; bad ids: %s", r.batch, r.reason, ", ".join(found.get(r.batch, [])))
+    warehouse.create_tables()
+    warehouse.write_staging(staging.rows())
+    return warehouse.staging()
+
+
 def month_ranking(staged_rows: DataFrame) -> DataFrame:
     """Full ranking of staged rows (``month, pick_up, drop_off, passenger_count``)."""
     trips = staged_rows.groupBy("month", "pick_up", "drop_off").agg(F.count(F.lit(1)).alias("trips"))

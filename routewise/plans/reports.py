@@ -28,8 +28,14 @@ def trip_staging(spark: SparkSession, folder: str) -> Staging:
 
 
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned rows of every accepted delivery: month, pick_up, drop_off, passenger_count."""
-    return trip_staging(spark, folder).rows()
+    """Cleaned rows of every accepted delivery, written to a new staging table and read back.
+
+    Columns: month, pick_up, drop_off, passenger_count.
+    """
+    from routewise.plans.jobs import stage_batches
+    from routewise.plans.warehouse import RouteWarehouse
+
+    return stage_batches(RouteWarehouse.fresh(spark, "staging"), trip_staging(spark, folder))
 
 
 def batch_month_stats(spark: SparkSession, folder: str) -> DataFrame:

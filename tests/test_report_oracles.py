@@ -38,6 +38,8 @@ CASES = [
     (P.route_concentration, S.ROUTE_CONCENTRATION),
     (P.unmatched_location_ids, S.UNMATCHED_LOCATION_IDS),
     (P.lookup_audit, S.LOOKUP_AUDIT),
+    (P.batch_quality_report, S.BATCH_QUALITY_REPORT),
+    (P.monthly_summary, S.MONTHLY_SUMMARY),
 ]
 
 
