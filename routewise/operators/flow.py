@@ -22,30 +22,33 @@ DAMPING = 0.85
 SCORE_SCHEMA = "month STRING, zone STRING, score DOUBLE"
 
 
-def _solve_month(edges: pd.DataFrame, damping: float = DAMPING) -> pd.DataFrame:
-    zones = sorted(set(edges["pick_up"]) | set(edges["drop_off"]))
-    index = {z: i for i, z in enumerate(zones)}
-    n = len(zones)
-    w = np.zeros((n, n))
-    np.add.at(
-        w,
-        (edges["pick_up"].map(index).to_numpy(), edges["drop_off"].map(index).to_numpy()),
-        edges["trips"].to_numpy(dtype=float),
-    )
-    out = w.sum(axis=1)
-    transition = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
-    dangling = (out == 0).astype(float)
-    # s = (1-d)/n + d * (T^T s + (dangling . s) / n)  ->  (I - d T^T - d/n 1 dangling^T) s = (1-d)/n
-    a = np.eye(n) - damping * transition.T - (damping / n) * np.outer(np.ones(n), dangling)
-    s = np.linalg.solve(a, np.full(n, (1 - damping) / n))
-    s = s / s.sum()
-    return pd.DataFrame({"month": edges["month"].iloc[0], "zone": zones, "score": s})
-
-
 def zone_flow_rank(route_trips: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``month, zone, score`` from ``month, pick_up, drop_off, trips``."""
+    """``month, zone, score`` from ``month, pick_up, drop_off, trips``.
+
+    The per-month solver is defined here so it travels to the workers by value.
+    """
+
+    def solve_month(edges: pd.DataFrame) -> pd.DataFrame:
+        zones = sorted(set(edges["pick_up"]) | set(edges["drop_off"]))
+        index = {z: i for i, z in enumerate(zones)}
+        n = len(zones)
+        w = np.zeros((n, n))
+        np.add.at(
+            w,
+            (edges["pick_up"].map(index).to_numpy(), edges["drop_off"].map(index).to_numpy()),
+            edges["trips"].to_numpy(dtype=float),
+        )
+        out = w.sum(axis=1)
+        transition = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+        dangling = (out == 0).astype(float)
+        # s = (1-d)/n + d * (T^T s + (dangling . s) / n)  ->  (I - d T^T - d/n 1 dangling^T) s = (1-d)/n
+        a = np.eye(n) - damping * transition.T - (damping / n) * np.outer(np.ones(n), dangling)
+        s = np.linalg.solve(a, np.full(n, (1 - damping) / n))
+        s = s / s.sum()
+        return pd.DataFrame({"month": edges["month"].iloc[0], "zone": zones, "score": s})
+
     return (
         route_trips.select("month", "pick_up", "drop_off", "trips")
         .groupBy("month")
-        .applyInPandas(lambda pdf: _solve_month(pdf, damping), SCORE_SCHEMA)
+        .applyInPandas(solve_month, SCORE_SCHEMA)
     )

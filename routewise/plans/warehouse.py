@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.months import is_month_label
 from routewise.schemas import HISTORY_DDL, LOOKUP_DDL, SNAPSHOT_DDL, STAGING_DDL
-from routewise.session import checkpoint_root, scratch_location
+from routewise.session import checkpoint_folder, scratch_location
 
 STAGING = "staging_table"
 HISTORY = "popular_destination_history"
@@ -105,10 +105,7 @@ class RouteWarehouse:
         checkpoint folder and read back, so the overwrite no longer depends on
         the table it replaces.
         """
-        root = checkpoint_root(self.spark)
-        if root is None:
-            raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) before writing history")
-        path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+        path = f"{checkpoint_folder(self.spark)}/materialized/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

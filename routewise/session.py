@@ -53,6 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """Where jobs cut lineage and streams keep progress.
+
+    The cluster's ``spark.checkpoint.dir`` when set; otherwise a folder under
+    the session's warehouse directory, which is shared table storage too.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
     current = checkpoint_root(spark)

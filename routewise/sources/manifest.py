@@ -26,34 +26,37 @@ class EmptyLandingError(FileNotFoundError):
     """The landing folder holds no file."""
 
 
-def _fold_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold lines sorted by (file_path, line_number) into one SHA-1 per file."""
-    current, digest = None, None
-    done_paths, done_digests = [], []
-    for pdf in batches:
-        for path, line in zip(pdf["file_path"], pdf["line"]):
-            if path != current:
-                if current is not None:
-                    done_paths.append(current)
-                    done_digests.append(digest.hexdigest())
-                current, digest = path, hashlib.sha1()
-            digest.update(line.encode("utf-8"))
-            digest.update(b"\n")
-        if done_paths:
-            yield pd.DataFrame({"file_path": done_paths, "sha1": done_digests})
-            done_paths, done_digests = [], []
-    if current is not None:
-        yield pd.DataFrame({"file_path": [current], "sha1": [digest.hexdigest()]})
+def file_digests(lines: DataFrame) -> DataFrame:
+    """``file_path, sha1`` per file, hashing each file's lines in order in one task.
 
+    The fold is defined here so it travels to the workers by value.
+    """
+
+    def fold_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fold lines sorted by (file_path, line_number) into one SHA-1 per file."""
+        current, digest = None, None
+        done_paths, done_digests = [], []
+        for pdf in batches:
+            for path, line in zip(pdf["file_path"], pdf["line"]):
+                if path != current:
+                    if current is not None:
+                        done_paths.append(current)
+                        done_digests.append(digest.hexdigest())
+                    current, digest = path, hashlib.sha1()
+                digest.update(line.encode("utf-8"))
+                digest.update(b"\n")
+            if done_paths:
+                yield pd.DataFrame({"file_path": done_paths, "sha1": done_digests})
+                done_paths, done_digests = [], []
+        if current is not None:
+            yield pd.DataFrame({"file_path": [current], "sha1": [digest.hexdigest()]})
 
-def file_digests(lines: DataFrame) -> DataFrame:
-    """``file_path, sha1`` per file, hashing each file's lines in order in one task."""
     clustered = (
         lines.select("file_path", "line_number", "line")
         .repartition("file_path")
         .sortWithinPartitions("file_path", "line_number")
     )
-    return clustered.select("file_path", "line").mapInPandas(_fold_digests, DIGEST_SCHEMA)
+    return clustered.select("file_path", "line").mapInPandas(fold_digests, DIGEST_SCHEMA)
 
 
 def input_manifest(lines: DataFrame) -> DataFrame:

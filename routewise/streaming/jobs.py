@@ -11,17 +11,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routewise.session import checkpoint_root, scratch_location
+from routewise.session import checkpoint_folder, scratch_location
 from routewise.sources.tables import location_lookup
 from routewise.streaming import landing as SL
 from routewise.streaming import trips as ST
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("set a checkpoint folder (spark.checkpoint.dir) before starting a stream")
-    return f"{root.rstrip('/')}/streams/{name}_{uuid.uuid4().hex[:12]}"
+    """A new checkpoint location for one stream, in the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/streams/{name}_{uuid.uuid4().hex[:12]}"
 
 
 def stream_route_counts(spark: SparkSession, folder: str) -> DataFrame:
