@@ -86,3 +86,24 @@ def test_single_month_changes_match_closed_form(spark):
     full = history_changes(ranked)
     jan = month_changes(ranked.where(F.col("month") == "2021-01"), full.where(F.col("month") == "2020-12"))
     assert as_set(jan) == {r for r in EXPECTED_HISTORY if r[0] == "2021-01"}
+
+
+def test_anti_join_equals_union_and_window_count(spark, sf_small):
+    """One month's changes equal: union of this ranking and last month's stored rows
+    (distinct), count rows per (route, rank) over the whole union, keep this month's
+    rows with count 1."""
+    from pyspark.sql import Window
+
+    ranked = P.route_rank_monthly(spark, sf_small).select("month", "pick_up", "drop_off", "rank").cache()
+    stored = history_changes(ranked).cache()
+    months = sorted(r.month for r in ranked.select("month").distinct().collect())
+    for prev, cur in zip(months, months[1:]):
+        if int(cur[:4]) * 12 + int(cur[5:7]) - (int(prev[:4]) * 12 + int(prev[5:7])) != 1:
+            continue
+        r_cur = ranked.where(F.col("month") == cur)
+        h_prev = stored.where(F.col("month") == prev)
+        union = r_cur.unionByName(h_prev).distinct()
+        n = F.count(F.lit(1)).over(Window.partitionBy("pick_up", "drop_off", "rank"))
+        spelled = union.withColumn("n", n).where((F.col("n") == 1) & (F.col("month") == cur)).drop("n")
+        assert as_set(spelled) == as_set(month_changes(r_cur, h_prev))
+        assert as_set(spelled) == as_set(stored.where(F.col("month") == cur))

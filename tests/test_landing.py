@@ -177,3 +177,38 @@ def test_manifest_digest_spans_arrow_batches(spark, sf_small):
     for path, lines in read_files(sf_small).items():
         content = b"".join(line.encode("utf-8") + b"\n" for _, line in lines)
         assert got[path] == hashlib.sha1(content).hexdigest()
+
+
+def test_csv_files_read_by_header_name(spark, sf_small, tmp_path):
+    from routewise.sources.csv_files import read_trip_csv
+
+    # Round trip: the landed lines of two layouts written back as CSV files.
+    files = read_files(sf_small)
+    written = {}
+    for path, lines in files.items():
+        month = re.search(r"(\d{4}-\d{2})/", path).group(1)
+        if month not in ("2023-01", "2023-04"):
+            continue
+        target = tmp_path / month / f"green_tripdata_{month}.csv"
+        target.parent.mkdir(parents=True)
+        target.write_bytes(b"".join(line.encode("utf-8") + b"\n" for _, line in lines))
+        written[month] = str(target)
+    batches = L.LandedBatches(landing_lines(spark, sf_small)).typed_rows()
+    cols = ["lpep_pickup_datetime", "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "tip_amount"]
+    for month, path in written.items():
+        got = read_trip_csv(spark, path)
+        assert got.select("source_file").distinct().collect()[0][0] == f"green_tripdata_{month}.csv"
+        exp = batches.where(f"batch = '{month}'")
+        g = sorted(tuple(norm(v) for v in r) for r in got.select(*cols).toPandas().itertuples(index=False))
+        e = sorted(tuple(norm(v) for v in r) for r in exp.select(*cols).toPandas().itertuples(index=False))
+        assert g == e
+
+
+def test_csv_without_required_column_fails(spark, tmp_path):
+    from routewise.sources.csv_files import read_trip_csv
+    from routewise.sources.tables import MissingColumnsError
+
+    target = tmp_path / "bad.csv"
+    target.write_text("lpep_pickup_datetime,PULocationID\n2023-01-01 10:00:00,4\n")
+    with pytest.raises(MissingColumnsError):
+        read_trip_csv(spark, str(target))
