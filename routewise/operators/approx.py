@@ -19,22 +19,27 @@ from pyspark.sql import functions as F
 ROUTE = ["pick_up", "drop_off"]
 
 
-def count_min_route_counts(staged: DataFrame, epsilon: float = 0.0005, delta: float = 0.005) -> DataFrame:
+def count_min_route_counts(
+    staged: DataFrame, epsilon: float = 0.0005, delta: float = 0.005, weight: str | None = None
+) -> DataFrame:
     """Estimated trips per (month, route) from a count-min sketch of each month.
 
     The sketch has ``depth = ceil(ln(1/delta))`` rows of ``width = ceil(e/epsilon)``
     counters. An estimate is the least counter a route hashes to, so it never
     undercounts and exceeds the true count by more than ``epsilon * N`` (N the
     month's trips) with probability at most ``delta`` per route. The sketch is
-    a grouped count over (month, row, column): its size is fixed by
-    ``depth * width`` per month.
+    a grouped sum over (month, row, column): its size is fixed by
+    ``depth * width`` per month. The sketch is linear, so ``weight`` lets it be
+    built from partial counts (for example the staging summary cells) as well
+    as from single trips.
     """
     width = int(math.ceil(math.e / epsilon))
     depth = int(math.ceil(math.log(1.0 / delta)))
     rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    cells = staged.select("month", *ROUTE, F.explode(rows).alias("_row"))
+    w = F.col(weight) if weight else F.lit(1).cast("long")
+    cells = staged.select("month", *ROUTE, w.alias("_w"), F.explode(rows).alias("_row"))
     cells = cells.withColumn("_col", F.pmod(F.xxhash64("pick_up", "drop_off", "_row"), F.lit(width)))
-    sketch = cells.groupBy("month", "_row", "_col").agg(F.count(F.lit(1)).alias("_n"))
+    sketch = cells.groupBy("month", "_row", "_col").agg(F.sum("_w").alias("_n"))
     routes = staged.select("month", *ROUTE).distinct()
     probes = routes.select(
         "month", *ROUTE, F.explode(rows).alias("_row")

@@ -162,7 +162,8 @@ def history_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_route_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.count_min_route_counts(trip_staging(spark, folder).rows())
+    """Count-min estimates per route and month, sketched from the staging summary cells."""
+    return A.count_min_route_counts(trip_staging(spark, folder).cells(), weight="trips")
 
 
 def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
