@@ -190,6 +190,11 @@ class Staging:
             detail = "; ".join(f"{r.month}: {', '.join(r.batches)}" for r in dup)
             raise DuplicateMonthError(f"several accepted batches share a month: {detail}")
 
+    def release(self) -> None:
+        """Drop the cached summary and statistics (later use recomputes them)."""
+        self.stats.unpersist()
+        self.summary.unpersist()
+
     def accepted(self) -> DataFrame:
         """Accepted batches with their month and passenger fill value."""
         return self.stats.where("accepted").select("batch", "month", "month_date", "fill_value")
