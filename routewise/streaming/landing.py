@@ -77,8 +77,8 @@ class RawLanding:
         return sorted(r.month for r in self.spark.read.parquet(self.location).select("month").distinct().collect())
 
 
-def _validation_for(raw: RawLanding, months: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(per-file summary, bad lines) for the given months, from all their stored lines."""
+def _validation_for(raw: RawLanding, months: list[str]) -> tuple[DataFrame, DataFrame, L.LandedBatches]:
+    """(per-file summary, bad lines, checks) for the given months, from all their stored lines."""
     batches = L.LandedBatches(raw.lines(months))
     per_file = batches.lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -100,7 +100,7 @@ def _validation_for(raw: RawLanding, months: list[str]) -> tuple[DataFrame, Data
     bad = batches.lines.where(F.col("reason").isNotNull()).select(
         "file_path", "line_number", "reason", "raw_value", F.col("batch").alias("month")
     )
-    return summary, bad
+    return summary, bad, batches
 
 
 def run_landing_validation_stream(
@@ -121,7 +121,7 @@ def run_landing_validation_stream(
         months = raw.append(batch, epoch_id)
         if not months:
             return
-        summary, bad = _validation_for(raw, months)
+        summary, bad, checks = _validation_for(raw, months)
         for name, df in (("files", summary), ("quarantine", bad)):
             (
                 df.write.mode("overwrite")
@@ -129,6 +129,7 @@ def run_landing_validation_stream(
                 .partitionBy("month")
                 .parquet(f"{location}/{name}")
             )
+        checks.release()
 
     (
         stream.writeStream.foreachBatch(process)
@@ -187,6 +188,8 @@ def run_monthly_history_stream(
         warehouse.replace_history_months(covered, changes)
         if stamped:
             jobs.refresh_current(warehouse, stamped[-1])
+        st.release()
+        batches.release()
 
     (
         stream.writeStream.foreachBatch(process)
