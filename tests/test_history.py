@@ -107,3 +107,40 @@ def test_anti_join_equals_union_and_window_count(spark, sf_small):
         spelled = union.withColumn("n", n).where((F.col("n") == 1) & (F.col("month") == cur)).drop("n")
         assert as_set(spelled) == as_set(month_changes(r_cur, h_prev))
         assert as_set(spelled) == as_set(stored.where(F.col("month") == cur))
+
+
+def test_routes_are_directed_and_same_zone_routes_count(spark):
+    from tests.fixtures import month_batch
+
+    rows = month_batch("2020-06", {(74, 75): 3, (75, 74): 2, (74, 74): 1})
+    st = Staging(trips_df(spark, rows), lookup_df(spark))
+    got = {(r.pick_up, r.drop_off): r.trips for r in st.route_trips().collect()}
+    assert got == {
+        ("East Harlem North", "East Harlem South"): 3,
+        ("East Harlem South", "East Harlem North"): 2,
+        ("East Harlem North", "East Harlem North"): 1,
+    }
+
+
+def test_closed_form_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st_
+
+    months = ["2019-11", "2019-12", "2020-01", "2020-02", "2020-04", "2020-05"]
+    cell = st_.one_of(st_.none(), st_.integers(min_value=1, max_value=3))
+
+    @settings(max_examples=12, deadline=None)
+    @given(st_.lists(st_.lists(cell, min_size=len(months), max_size=len(months)), min_size=1, max_size=4))
+    def check(patterns):
+        rows = [
+            (m, f"r{i}", "x", rank)
+            for i, pattern in enumerate(patterns)
+            for m, rank in zip(months, pattern)
+            if rank is not None
+        ]
+        if not rows:
+            return
+        ranked = spark.createDataFrame(rows, "month STRING, pick_up STRING, drop_off STRING, rank INT")
+        assert as_set(history_changes(ranked)) == month_by_month_history(rows)
+
+    check()
