@@ -165,3 +165,15 @@ def test_varchar_limit_fails_the_write(spark):
     rows = spark.createDataFrame([("2020-01", "x" * 51, "b", 1)], "month STRING, pick_up STRING, drop_off STRING, rank INT")
     with pytest.raises(Exception):
         wh.replace_history_month("2020-01", rows)
+
+
+def test_rejected_batches_name_their_bad_ids(spark, sf_small):
+    from routewise.plans import reports as P
+
+    got = P.rejected_batches(spark, sf_small).collect()
+    unmatched = P.unmatched_location_ids(spark, sf_small).collect()
+    bad_files = {r.source_file for r in unmatched}
+    assert {r.source_file for r in got} == bad_files
+    for r in got:
+        ids = {"null" if u.location_id is None else str(u.location_id) for u in unmatched if u.source_file == r.source_file}
+        assert set(r.bad_ids) == ids and "bad zone ids" in r.reason
