@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 
 from routewise.llm.shared import SharedTables, number_table
 
-#: Buckets for word stems, and letters in a stem.
-BUCKETS, STEM_LETTERS = 1 << 16, 4
-#: A stem counts if its share of documents differs by so many standard errors, and by this
+#: Buckets for hashed words.
+BUCKETS = 1 << 16
+#: A word counts if its share of documents differs by so many standard errors, and by this
 #: factor. Many common words, a little more frequent in one domain, would else outvote the few that tell.
-MIN_SIGNIFICANCE, MIN_LIFT = 5.0, 4.0
+MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 4.0
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of each domain: a constant, and one weight for each stem bucket."""
+    """Log odds of each domain: a constant, and one weight for each word bucket."""
 
     domains: list[str]
     priors: list[float]
@@ -38,48 +38,48 @@ class DomainModel:
 
 
 def word_array(text: Column) -> Column:
-    """Words of a text: runs without a blank or the controls 9 to 13."""
-    return F.split(F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")), " +")
+    """Words of a text in lower case, without punctuation marks; blanks and the controls 9 to 13 part them."""
+    marks = ".,;:?!()\"'"
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\x0b\x0c\r" + marks, "     ")
+    return F.split(F.trim(plain), " +")
 
 
 def _tokens(words: Column) -> Column:
     return F.when(F.get(words, F.lit(0)) == "", F.lit(0)).otherwise(F.size(words)).cast("long")
 
 
-def _stems(words: Column) -> Column:
-    """Distinct buckets of the words' first letters."""
-    return F.array_distinct(
-        F.transform(words, lambda w: F.pmod(F.xxhash64(F.lower(F.substring(w, 1, STEM_LETTERS))), F.lit(BUCKETS)).cast("int"))
-    )
+def _buckets(words: Column) -> Column:
+    """Distinct buckets of the words."""
+    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
 
 def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DomainModel:
     """Fit the classifier on labelled documents.
 
     ``labels`` has doc_id and domain; at most ``sample`` of its rows are used, those with
-    the smallest hashes. Labels without a document or a domain are left out. A stem weighs
+    the smallest hashes. Labels without a document or a domain are left out. A word weighs
     in only if its share of documents differs between a domain and the rest by a wide
     margin and by more than chance explains.
     """
     chosen = labels.where("domain is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = docs.join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id").select(  # ``sample`` rows at most
-        "domain", _stems(word_array(F.col("text"))).alias("stems")
+        "domain", _buckets(word_array(F.col("text"))).alias("buckets")
     )
     counted = (
-        labelled.select("domain", F.explode(F.concat("stems", F.array(F.lit(-1)))).alias("stem")).groupBy("domain", "stem").count().collect()
+        labelled.select("domain", F.explode(F.concat("buckets", F.array(F.lit(-1)))).alias("bucket")).groupBy("domain", "bucket").count().collect()
     )  # at most one row for each bucket and domain
     domains = sorted({r["domain"] for r in counted})
-    with_stem: dict[str, dict[int, int]] = {d: {} for d in domains}
+    having: dict[str, dict[int, int]] = {d: {} for d in domains}
     for r in counted:
-        with_stem[r["domain"]][r["stem"]] = r["count"]
-    size = {d: with_stem[d].pop(-1) for d in domains}
+        having[r["domain"]][r["bucket"]] = r["count"]
+    size = {d: having[d].pop(-1) for d in domains}
     every = sum(size.values())
     weights = []
     for d in domains:
         rest, own = every - size[d], [0.0] * BUCKETS
-        for stem in {s for other in domains for s in with_stem[other]}:
-            inside = with_stem[d].get(stem, 0)
-            outside = sum(with_stem[other].get(stem, 0) for other in domains) - inside
+        for bucket in {s for other in domains for s in having[other]}:
+            inside = having[d].get(bucket, 0)
+            outside = sum(having[other].get(bucket, 0) for other in domains) - inside
             if not rest:
                 break
             share = (inside + outside) / every
@@ -87,7 +87,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
             p, q = (inside + 0.5) / (size[d] + 1), (outside + 0.5) / (rest + 1)
             telling = abs(math.log(p / q)) >= math.log(MIN_LIFT)
             if telling and abs(inside / size[d] - outside / rest) > MIN_SIGNIFICANCE * error:
-                own[stem] = math.log(p / q)
+                own[bucket] = math.log(p / q)
         weights.append(own)
     return DomainModel(domains, [math.log(size[d] / every) for d in domains], weights)
 
@@ -97,14 +97,14 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     words = docs.select(
         F.col("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), word_array(F.col("text")).alias("words")
     )
-    stems = words.select("doc_id", "row_key", _tokens(F.col("words")).alias("tokens"), _stems(F.col("words")).alias("stems"))
+    hashed = words.select("doc_id", "row_key", _tokens(F.col("words")).alias("tokens"), _buckets(F.col("words")).alias("buckets"))
 
     def score(prior: float, weights: list[float]) -> Column:
         table = number_table(weights)
-        return F.aggregate("stems", F.lit(prior), lambda total, stem: total + F.get(table, stem))
+        return F.aggregate("buckets", F.lit(prior), lambda total, bucket: total + F.get(table, bucket))
 
     scores = [score(*of_domain) for of_domain in zip(model.priors, model.weights, strict=True)]
-    scored = stems.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))
+    scored = hashed.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))
     likely = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     shares = scored.select("doc_id", "row_key", "tokens", likely.alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)
