@@ -21,19 +21,20 @@ from pyspark.sql import functions as F
 
 from routewise.llm.shared import SharedTables, number_table
 
-#: Buckets for hashed words.
-BUCKETS = 1 << 16
 #: A word counts if its share of documents differs by so many standard errors, and by this
 #: factor. Many common words, a little more frequent in one domain, would else outvote the few that tell.
 MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 4.0
+#: Size of the lexicon; the most significant words stay.
+MAX_WORDS = 2048
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of each domain: a constant, and one weight for each word bucket."""
+    """Log odds of each domain: a constant, and one weight for each word of the lexicon."""
 
     domains: list[str]
     priors: list[float]
+    lexicon: list[int]
     weights: list[list[float]]
 
 
@@ -48,9 +49,8 @@ def _tokens(words: Column) -> Column:
     return F.when(F.get(words, F.lit(0)) == "", F.lit(0)).otherwise(F.size(words)).cast("long")
 
 
-def _buckets(words: Column) -> Column:
-    """Distinct buckets of the words."""
-    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DomainModel:
@@ -62,34 +62,34 @@ def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     margin and by more than chance explains.
     """
     chosen = labels.where("domain is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    labelled = docs.join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id").select(  # ``sample`` rows at most
-        "domain", _buckets(word_array(F.col("text"))).alias("buckets")
+    labelled = docs.join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")  # ``sample`` rows at most
+    size = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    domains, every = sorted(size), sum(size.values())
+    if len(domains) < 2:
+        return DomainModel(domains, [0.0] * len(domains), [], [[] for _ in domains])
+    words = labelled.select("domain", F.explode(F.array_distinct(_hashes(word_array(F.col("text"))))).alias("word"))
+    found = words.groupBy("word").agg(F.count("*").alias("all"), *[F.count_if(F.col("domain") == d).alias(f"in_{i}") for i, d in enumerate(domains)])
+    ratios, margins = [], []
+    for i, d in enumerate(domains):
+        own, rest = size[d], every - size[d]
+        inside, outside = F.col(f"in_{i}"), F.col("all") - F.col(f"in_{i}")
+        share = F.col("all") / every
+        error = F.sqrt(share * (1 - share) * (1 / own + 1 / rest))
+        margins.append(F.when(error > 0, F.abs(inside / own - outside / rest) / error).otherwise(0.0))
+        ratios.append(F.log((inside + 0.5) / (own + 1)) - F.log((outside + 0.5) / (rest + 1)))
+    telling = [
+        F.when((m > MIN_SIGNIFICANCE) & (F.abs(r) >= F.log(F.lit(MIN_LIFT))), r).otherwise(0.0).alias(f"w_{i}")
+        for i, (r, m) in enumerate(zip(ratios, margins, strict=True))
+    ]
+    chosen_words = (
+        found.select("word", F.greatest(*margins).alias("margin"), *telling)
+        .where(" or ".join(f"w_{i} <> 0" for i in range(len(domains))))
+        .orderBy(F.desc("margin"), "word").limit(MAX_WORDS).collect()
+    )
+    return DomainModel(
+        domains, [math.log(size[d] / every) for d in domains], [r["word"] for r in chosen_words],
+        [[r[f"w_{i}"] for r in chosen_words] for i in range(len(domains))],
     )
-    counted = (
-        labelled.select("domain", F.explode(F.concat("buckets", F.array(F.lit(-1)))).alias("bucket")).groupBy("domain", "bucket").count().collect()
-    )  # at most one row for each bucket and domain
-    domains = sorted({r["domain"] for r in counted})
-    having: dict[str, dict[int, int]] = {d: {} for d in domains}
-    for r in counted:
-        having[r["domain"]][r["bucket"]] = r["count"]
-    size = {d: having[d].pop(-1) for d in domains}
-    every = sum(size.values())
-    weights = []
-    for d in domains:
-        rest, own = every - size[d], [0.0] * BUCKETS
-        for bucket in {s for other in domains for s in having[other]}:
-            inside = having[d].get(bucket, 0)
-            outside = sum(having[other].get(bucket, 0) for other in domains) - inside
-            if not rest:
-                break
-            share = (inside + outside) / every
-            error = math.sqrt(share * (1 - share) * (1 / size[d] + 1 / rest)) or 1.0
-            p, q = (inside + 0.5) / (size[d] + 1), (outside + 0.5) / (rest + 1)
-            telling = abs(math.log(p / q)) >= math.log(MIN_LIFT)
-            if telling and abs(inside / size[d] - outside / rest) > MIN_SIGNIFICANCE * error:
-                own[bucket] = math.log(p / q)
-        weights.append(own)
-    return DomainModel(domains, [math.log(size[d] / every) for d in domains], weights)
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -97,14 +97,17 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     words = docs.select(
         F.col("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), word_array(F.col("text")).alias("words")
     )
-    hashed = words.select("doc_id", "row_key", _tokens(F.col("words")).alias("tokens"), _buckets(F.col("words")).alias("buckets"))
+    lexicon = number_table(model.lexicon, "bigint")
+    told = words.select(
+        "doc_id", "row_key", _tokens(F.col("words")).alias("tokens"), F.array_intersect(lexicon, _hashes(F.col("words"))).alias("told")
+    )
 
     def score(prior: float, weights: list[float]) -> Column:
         table = number_table(weights)
-        return F.aggregate("buckets", F.lit(prior), lambda total, bucket: total + F.get(table, bucket))
+        return F.aggregate("told", F.lit(prior), lambda total, word: total + F.get(table, F.array_position(lexicon, word).cast("int") - 1))
 
     scores = [score(*of_domain) for of_domain in zip(model.priors, model.weights, strict=True)]
-    scored = hashed.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))
+    scored = told.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))
     likely = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     shares = scored.select("doc_id", "row_key", "tokens", likely.alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)

@@ -50,6 +50,8 @@ class SharedTables:
         target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def number_table(values: list[float]) -> Column:
+def number_table(values: list, kind: str = "double") -> Column:
     """A constant array of numbers; as one text it stays a single literal at any length."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    if not values:
+        return F.array().cast(f"array<{kind}>")
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
