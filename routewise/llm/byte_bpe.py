@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routewise.llm.shared import worker_object
+
 #: The split pattern of the rank files.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,14 +89,8 @@ class TreeCodec:
         return self.decode(ids[:cut]) + self.decode(ids[cut:])
 
 
-_codecs: dict[int, TreeCodec] = {}
-
-
 def _codec(ranks: bytes) -> TreeCodec:
-    key = zlib.crc32(ranks)
-    if key not in _codecs:  # kept while the Python worker lives
-        _codecs[key] = TreeCodec(ranks)
-    return _codecs[key]
+    return worker_object(f"codec-{zlib.crc32(ranks)}", lambda: TreeCodec(ranks))
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:

@@ -7,8 +7,11 @@ reads, so a lost executor costs only the tasks it was running.
 
 from __future__ import annotations
 
+import sys
 import tempfile
+import types
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +58,11 @@ def number_table(values: list, kind: str = "double") -> Column:
     if not values:
         return F.array().cast(f"array<{kind}>")
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
+def worker_object(name: str, make: Callable[[], object]) -> object:
+    """An object made once in each Python worker and kept for its later tasks, such as a vocabulary."""
+    kept = sys.modules.setdefault("routewise_worker_objects", types.ModuleType("routewise_worker_objects")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]

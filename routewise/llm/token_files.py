@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.llm.perfect_hash import PerfectHash
-from routewise.llm.shared import SharedTables
+from routewise.llm.shared import SharedTables, worker_object
 from routewise.llm.wordhash import mix
 
 #: White space followed by other characters. Between two such pieces the byte-level
@@ -36,14 +36,14 @@ from routewise.llm.wordhash import mix
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Characters that are white space, or nearly, besides the blank and the newline.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_CACHE_PIECES = 400_000
+_CACHE_PIECES, _TEXTS_AT_ONCE = 400_000, 128
 
 MANIFEST = "shard string, first_id long, n_docs long, n_tokens long, width int"
 ENCODED = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class PieceEncoder:
-    """Encode whole texts with a tokenizer file, each distinct piece once."""
+    """Encode whole texts with a tokenizer file, looking pieces up that were met before."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -51,34 +51,36 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in coded]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as packed integers."""
-        if _OTHER_SPACE.search(text):
-            return self._ids([text])[0]
-        pieces = _PIECE.findall(text)
-        new = list({p for p in pieces if p not in self._known})
-        if new:
-            if len(self._known) + len(new) > _CACHE_PIECES:
-                self._known = {}
-                new = list(set(pieces))
-            self._known.update(zip(new, self._ids(new), strict=True))
-        return b"".join(map(self._known.__getitem__, pieces))
-
-
-_encoders: dict[int, PieceEncoder] = {}
+        # Two generations: once the newer one is full it becomes the older, which goes.
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _encode_new(self, pieces: list[str]) -> None:
+        coded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, size = np.array(coded.ids, self.dtype).tobytes(), self.dtype.itemsize
+        ends = np.cumsum(np.bincount(np.array(coded.word_ids), minlength=len(pieces))) * size
+        self._newer.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed integers."""
+        odd = {i for i, text in enumerate(texts) if _OTHER_SPACE.search(text)}
+        parts = [[] if i in odd else _PIECE.findall(text) for i, text in enumerate(texts)]
+        pieces = set().union(*parts)
+        if len(self._newer) > _CACHE_PIECES:
+            self._newer, self._older = {}, self._newer
+        new = pieces.difference(self._newer)
+        known = new.intersection(self._older)
+        self._newer.update((p, self._older[p]) for p in known)
+        if len(known) < len(new):
+            self._encode_new(list(new - known))
+        coded = [b"".join(map(self._newer.__getitem__, part)) for part in parts]
+        for i in odd:
+            coded[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, self.dtype).tobytes()
+        return coded
 
 
 def _encoder(tokenizer_json: str) -> PieceEncoder:
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _encoders:  # kept while the Python worker lives
-        _encoders[key] = PieceEncoder(tokenizer_json)
-    return _encoders[key]
+    return worker_object(f"pieces-{zlib.crc32(tokenizer_json.encode())}", lambda: PieceEncoder(tokenizer_json))
 
 
 def document_keys(ids: np.ndarray, missing: np.ndarray) -> np.ndarray:
@@ -187,12 +189,14 @@ def write_token_files(
         end = np.array([end_id], encoder.dtype).tobytes()
         writer, done = None, []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                writer = writer or ShardWriter(folder, encoder.dtype.itemsize)
-                writer.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
-                if writer.n_bytes >= shard_bytes:
-                    done.append(writer.close())
-                    writer = None
+            for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(i, _TEXTS_AT_ONCE).columns)
+                for doc_id, ids in zip(doc_ids, encoder.encode([text or "" for text in texts]), strict=True):
+                    writer = writer or ShardWriter(folder, encoder.dtype.itemsize)
+                    writer.add(doc_id, ids + end)
+                    if writer.n_bytes >= shard_bytes:
+                        done.append(writer.close())
+                        writer = None
         if writer:
             done.append(writer.close())
         if done:
