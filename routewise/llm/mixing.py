@@ -7,8 +7,9 @@ gradient descent on the squared gap between the expected domain totals and the t
 so they stay as even as the targets allow, and none is negative.
 
 A step changes every rate by a function of the document's probabilities and one small
-vector for the whole corpus. Rates therefore follow from the list of these vectors, and
-a round costs one aggregation; nothing per document is kept between rounds.
+vector for the whole corpus. Rates therefore follow from the list of these vectors.
+Documents with equal probabilities are summed up first, a round costs one aggregation of
+these sums, and nothing per document is kept between rounds.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from routewise.llm.shared import SharedTables, number_table
 #: factor. Many common words, a little more frequent in one domain, would else outvote the few that tell.
 MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 4.0
 #: Size of the lexicon; the most significant words stay.
-MAX_WORDS = 2048
+MAX_WORDS = 256
+#: Probabilities are rounded, so documents fall into few kinds when rates are fitted.
+PROBABILITY_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -40,20 +43,14 @@ class DomainModel:
 
 def word_array(text: Column) -> Column:
     """Words of a text in lower case, without punctuation marks; blanks and the controls 9 to 13 part them."""
-    marks = ".,;:?!()\"'"
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "\t\n\x0b\x0c\r" + marks, "     ")
-    return F.split(F.trim(plain), " +")
-
-
-def _tokens(words: Column) -> Column:
-    return F.when(F.get(words, F.lit(0)) == "", F.lit(0)).otherwise(F.size(words)).cast("long")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D.,;:?!()\"']+"), "")
 
 
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DomainModel:
+def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> DomainModel:
     """Fit the classifier on labelled documents.
 
     ``labels`` has doc_id and domain; at most ``sample`` of its rows are used, those with
@@ -99,7 +96,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
     lexicon = number_table(model.lexicon, "bigint")
     told = words.select(
-        "doc_id", "row_key", _tokens(F.col("words")).alias("tokens"), F.array_intersect(lexicon, _hashes(F.col("words"))).alias("told")
+        "doc_id", "row_key", F.size("words").cast("long").alias("tokens"), F.array_intersect(lexicon, _hashes(F.col("words"))).alias("told")
     )
 
     def score(prior: float, weights: list[float]) -> Column:
@@ -112,7 +109,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     shares = scored.select("doc_id", "row_key", "tokens", likely.alias("likely"))
     total = F.aggregate("likely", F.lit(0.0), lambda a, b: a + b)
     return shares.withColumn("total", total).select(
-        "doc_id", "row_key", "tokens", F.transform("likely", lambda x: x / F.col("total")).alias("posteriors")
+        "doc_id", "row_key", "tokens", F.transform("likely", lambda x: F.round(x / F.col("total"), PROBABILITY_DIGITS)).alias("posteriors")
     )
 
 
@@ -134,8 +131,8 @@ def _rates(steps: list[list[float]]) -> Column:
 
 
 def fit_rates(
-    documents: DataFrame, model: DomainModel, targets: dict[str, float], total_tokens: float | None = None,
-    rounds: int = 60, tolerance: float = 0.002,
+    documents: DataFrame, model: DomainModel, targets: dict[str, float], tables: SharedTables,
+    total_tokens: float | None = None, rounds: int = 60, tolerance: float = 0.002,
 ) -> Column:
     """Rates for ``documents`` (tokens, posteriors) whose expected domain totals match the targets.
 
@@ -149,10 +146,11 @@ def fit_rates(
     scale = sum(wanted)
     if not width or not scale:
         return F.lit(1.0)
+    kinds = tables.write(documents.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")).coalesce(8))
     steps: list[list[float]] = []
     natural: list[float] = []
     while True:
-        expected = documents.select(F.col("tokens").alias("t"), "posteriors", _rates(steps).alias("rate")).agg(
+        expected = kinds.select(F.col("tokens").alias("t"), "posteriors", _rates(steps).alias("rate")).agg(
             F.sum("t"), *[F.sum(F.col("t") * F.col("rate") * F.get("posteriors", F.lit(d))) for d in range(width)]
         ).first()
         if not expected[0]:
@@ -181,7 +179,7 @@ def mix_documents(
     scored = tables.write(domain_posteriors(docs, model))
     chance = F.pmod(F.xxhash64("row_key", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     names = F.lit(model.domains) if model.domains else F.array().cast("array<string>")
-    return scored.withColumn("rate", fit_rates(scored, model, targets, total_tokens)).select(
+    return scored.withColumn("rate", fit_rates(scored, model, targets, tables, total_tokens)).select(
         "doc_id", "row_key", "tokens", F.map_from_arrays(names, "posteriors").alias("domains"), "rate",
         F.floor(F.col("rate") + chance).cast("int").alias("copies"),
     )

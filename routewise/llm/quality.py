@@ -99,7 +99,7 @@ def _row_key(doc_id: Column, text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """Hash of a line as rules compare it: lower case, digits alike, white space collapsed."""
-    plain = F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), f"{BLANK}+", " ")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[1-9]", "0"), f"{BLANK}+", " ")
     return F.xxhash64(F.trim(plain))
 
 

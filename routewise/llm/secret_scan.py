@@ -47,7 +47,8 @@ def find_spans(text: Column, pattern: str, kind: str, also: str = ".") -> Column
     so the lengths of the pieces between the fences give the places. ``place`` is that
     of the kind in the list of kinds, so sorting spans orders them by start, then kind.
     """
-    plain = F.translate(text, _OPEN + _CLOSE, _OTHER + _OTHER)
+    fenced = text.contains(_OPEN) | text.contains(_CLOSE)
+    plain = F.when(fenced, F.translate(text, _OPEN + _CLOSE, _OTHER + _OTHER)).otherwise(text)
     pieces = F.split(F.regexp_replace(plain, f"({pattern})", f"{_OPEN}$1{_CLOSE}"), _OPEN)
     place = [*KINDS, RANDOM].index(kind)
 

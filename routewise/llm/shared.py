@@ -54,10 +54,9 @@ class SharedTables:
 
 
 def number_table(values: list, kind: str = "double") -> Column:
-    """A constant array of numbers; as one text it stays a single literal at any length."""
-    if not values:
-        return F.array().cast(f"array<{kind}>")
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+    """A constant array of numbers. Spark folds it to one literal, however long it is."""
+    suffix = "L" if kind == "bigint" else "D"
+    return F.expr(f"array({', '.join(f'{x!r}{suffix}' for x in values)})").cast(f"array<{kind}>")
 
 
 def worker_object(name: str, make: Callable[[], object]) -> object:
