@@ -94,11 +94,14 @@ def train_ratio(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     alphabet = 65  # letters, digits and the marks of keys
 
     def log_probability(of: dict[int, int]) -> list[float]:
-        from_first = [0] * _CODES
+        """Of the second character after the first; rare first characters fall back on its overall share."""
+        first, second = [0] * _CODES, [smoothing] * _CODES
         for pair, n in of.items():
-            from_first[pair // _CODES] += n
+            first[pair // _CODES] += n
+            second[pair % _CODES] += n
+        every, weight = sum(of.values()) + smoothing * alphabet, smoothing * alphabet
         return [
-            math.log((of.get(p, 0) + smoothing) / (from_first[p // _CODES] + smoothing * alphabet))
+            math.log((of.get(p, 0) + weight * second[p % _CODES] / every) / (first[p // _CODES] + weight))
             for p in range(_CODES * _CODES)
         ]
 
