@@ -141,7 +141,7 @@ def test_secrets_by_form_and_by_randomness(spark, docs, empty):
     text = "\x01\U0001f600 Password = 'abc.def-9' token: secret: abcdefgh AKIA" + "B7" * 8 + " " + "0a" * 16 + " api_key=short"
     row = secret_scan.span_digests(secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), ratio)).first()
     assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
-    assert row.spans.split(",")[:2] == ["assign:3:24", "access:51:71"]
+    assert row.spans.split(",")[:2] == ["assign:3:24", "access:50:70"]
     assert secret_scan.scan_secrets(docs, ratio).count() == len(TEXTS)
     assert secret_scan.train_ratio(secret_scan.labelled_samples(empty)) == [0.0] * len(ratio)
 
