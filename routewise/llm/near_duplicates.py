@@ -11,8 +11,8 @@ Three things keep this linear where copies abound. Documents with equal sets are
 class with one representative. Two signatures that agree in t of k places must share
 one of their k-t+1 rarest lists, so only those are joined, and a document posted in
 fewer than t lists with company is skipped. And each document is first confirmed
-against the lowest document it meets; what that links needs no further comparison, so
-the join only looks for pairs between groups that are still apart.
+against the likest of a few drawn partners, in several rounds; what that links needs no
+further comparison, so the join only looks for pairs between groups still apart.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SHINGLE_WORDS = 5
 #: Signature places: seven to a 64-bit word, whose top byte stays free for sums.
 PACKED, PER_WORD = 5, 7
 COORDINATES = PACKED * PER_WORD
+#: Rounds that link each document to a drawn partner before the remaining pairs are joined.
+#: They only save work: crowds of copies grow together, and what they miss the join finds.
+DRAWS = 2
 _LOW_BITS = 0x007F7F7F7F7F7F7F
 _HIGH_BITS = 0x0080808080808080
 
@@ -132,6 +135,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def _with_team(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the group that each document belongs to so far, at first itself."""
+    if groups is None:
+        return members.withColumn("team", F.col("doc"))
+    named = groups.select(F.col("node").alias("doc"), "component_id")
+    return members.join(named, "doc", "left").select("list", "doc", F.coalesce("component_id", "doc").alias("team"))
+
+
+def _best_partners(members: DataFrame, signatures: DataFrame, draw: int, threshold: int) -> DataFrame:
+    """Draw one member of each list; pair every document with the drawn one of another team most like it."""
+    drawn = members.groupBy("list").agg(F.max_by(F.struct("doc", "team"), F.xxhash64("doc", F.lit(draw))).alias("drawn"))
+    pairs = members.join(drawn, "list").where("team <> drawn.team").select("doc", F.col("drawn.doc").alias("other")).distinct()
+    left, right = signatures.withColumnRenamed("doc", "a").alias("l"), signatures.withColumnRenamed("doc", "b").alias("r")
+    scored = pairs.join(left, F.col("doc") == F.col("l.a")).join(right, F.col("other") == F.col("r.b"))
+    scored = scored.select("a", "b", _agreeing("l", "r").alias("agreeing")).where(F.col("agreeing") >= threshold)
+    return scored.groupBy("a").agg(F.max_by("b", "agreeing").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, text: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -151,7 +172,7 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     posts = classes.select(F.col("rep").alias("doc"), F.posexplode("places").alias("place", "value")).select(
         "doc", F.xxhash64("place", "value").alias("list")
     )
-    company = posts.groupBy("list").agg(F.count("*").alias("size"), F.min("doc").alias("first")).where("size > 1")
+    company = posts.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     shared = posts.join(company, "list")
     enough = shared.groupBy("doc").agg(F.count("*").alias("lists")).where(F.col("lists") >= threshold)
     shared = tables.write(shared.join(enough, "doc"))
@@ -159,21 +180,21 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     with_sets = shared.select(F.col("doc").alias("doc_id")).distinct()
     sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"))
 
-    met = shared.where("doc > first").groupBy("doc", "first").count()
-    nearest = met.groupBy(F.col("doc").alias("a")).agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
-    links = tables.write(_confirmed(nearest, sets, percent))
-    groups = connected_components(links, tables)
+    signatures = tables.write(classes.select(F.col("rep").alias("doc"), "n_shingles", *_packed(F.col("places"))))
+    links, groups = None, None
+    for draw in range(DRAWS):
+        members = _with_team(shared.select("list", "doc"), groups)
+        found = tables.write(_confirmed(_best_partners(members, signatures, draw, threshold), sets, percent))
+        links = found if links is None else links.union(found)
+        groups = connected_components(links, tables)
+        if found.isEmpty():
+            break
 
     rarest = Window.partitionBy("doc").orderBy("size", "list")  # at most one row for each place
     prefix = shared.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= F.col("lists") - threshold + 1)
-    placed = tables.write(
-        prefix.join(groups, prefix["doc"] == groups["node"], "left").select(
-            "list", "doc", F.coalesce("component_id", "doc").alias("team")
-        )
-    )
+    placed = tables.write(_with_team(prefix.select("list", "doc"), groups))
     by_team = placed.groupBy("list", "team").count()
     main = by_team.groupBy("list").agg(F.max_by("team", "count").alias("main"), F.count("*").alias("teams"))
-    signatures = classes.select(F.col("rep").alias("doc"), "n_shingles", *_packed(F.col("places")))
     apart = tables.write(placed.join(main.where("teams > 1"), "list").join(signatures, "doc"))
     # Members of a list's largest team are only met by the others, never by each other.
     left, right = apart.where("team <> main").alias("l"), apart.alias("r")
