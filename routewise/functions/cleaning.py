@@ -12,5 +12,5 @@ def null_if_nan(c: Column) -> Column:
 
 
 def truncate_to_int(c: Column) -> Column:
-    """Float to integer toward zero (1.83 -> 1, -1.5 -> -1)."""
-    return c.cast("int")
+    """Float to integer toward zero (1.83 -> 1, -1.5 -> -1); null beyond 32 bits."""
+    return c.try_cast("int")

@@ -59,11 +59,13 @@ def approx_distinct_routes(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_destinations_per_zone(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (month, pick_up), a HyperLogLog++ estimate of distinct destinations."""
-    return staged.groupBy("month", "pick_up").agg(
-        F.approx_count_distinct("drop_off", rsd).alias("est_destinations")
-    )
+def approx_destinations_per_zone(staged: DataFrame) -> DataFrame:
+    """Per (month, pick_up), the number of distinct destinations.
+
+    Counted exactly: a zone has at most as many destinations as there are zones, and a
+    sketch of so few values can be off by one in six.
+    """
+    return staged.groupBy("month", "pick_up").agg(F.count_distinct("drop_off").alias("est_destinations"))
 
 
 def approx_distance_quantiles(staged_with_distance: DataFrame, accuracy: int = 10_000) -> DataFrame:

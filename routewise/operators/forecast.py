@@ -1,6 +1,6 @@
-"""Next-month route demand forecast from each route's recent monthly trips.
+"""Next-month route demand forecast from each route's monthly trips.
 
-For the ``window`` calendar months ending at the latest accepted month, each
+Over all accepted months (or the ``window`` latest calendar months), each
 route's trips (0 in an accepted month without the route; months without a
 batch are left out of the fit) get a least-squares line over the month index.
 The forecast for the following month is that line's value, floored at 0, and
@@ -31,11 +31,13 @@ def _label(idx: int) -> str:
     return f"{(idx - 1) // 12:04d}-{(idx - 1) % 12 + 1:02d}"
 
 
-def route_demand_forecast(route_trips: DataFrame, accepted_months: list[str], window: int = 6) -> DataFrame:
+def route_demand_forecast(route_trips: DataFrame, accepted_months: list[str], window: int | None = None) -> DataFrame:
     """``month`` (forecast month), route, ``forecast_trips``, ``forecast_rank``, ``months_fitted``, ``last_trips``.
 
     ``accepted_months`` lists the accepted batch months (one label each); the
-    constants of the fit are computed from them on the driver.
+    constants of the fit are computed from them on the driver. The trend is fitted
+    over the whole history, so every route ever seen has a forecast; ``window``
+    fits only the latest months and leaves out routes without a trip in them.
     """
     idx = sorted({int(m[:4]) * 12 + int(m[5:7]) for m in accepted_months})
     if not idx:
@@ -43,7 +45,7 @@ def route_demand_forecast(route_trips: DataFrame, accepted_months: list[str], wi
         return route_trips.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     latest = idx[-1]
     # Months are counted back from the latest (0, -1, ...), which keeps the sums small.
-    fit = [x - latest for x in idx if x > latest - window]
+    fit = [x - latest for x in idx if window is None or x > latest - window]
     n, sx, sxx = len(fit), float(sum(fit)), float(sum(x * x for x in fit))
     x = month_index(F.col("month")) - F.lit(latest)
     per_route = (

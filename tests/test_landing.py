@@ -11,6 +11,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from routewise.sources import landing as L
 from routewise.sources.manifest import EmptyLandingError, input_manifest
@@ -212,3 +213,13 @@ def test_csv_without_required_column_fails(spark, tmp_path):
     target.write_text("lpep_pickup_datetime,PULocationID\n2023-01-01 10:00:00,4\n")
     with pytest.raises(MissingColumnsError):
         read_trip_csv(spark, str(target))
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "value"),
+    [("12", "int", 12), ("12.0", "int", 12), ("3000000000", "int", None), ("1.5d", "double", None), ("7f", "int", None),
+     ("-2.5", "double", -2.5), ("1e2", "double", 100.0), ("NaN", "int", None), ("", "double", None)],
+)
+def test_landed_numbers_parse_or_become_null(spark, text, kind, value):
+    row = spark.createDataFrame([(text,)], "v string").select(L._typed(F.col("v"), kind).alias("x")).first()
+    assert row.x == value

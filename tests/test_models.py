@@ -14,6 +14,15 @@ from routewise.plans import reports as P
 from routewise.sources.tables import trip_records
 
 
+def test_forecast_covers_routes_that_stopped_long_ago(spark):
+    months = [f"2020-{m:02d}" for m in range(1, 13)]
+    rows = [(m, "a", "b", 10) for m in months] + [("2020-01", "old", "route", 5)]
+    df = spark.createDataFrame(rows, "month string, pick_up string, drop_off string, trips long")
+    got = {(r.pick_up, r.drop_off): r for r in route_demand_forecast(df, months).collect()}
+    assert set(got) == {("a", "b"), ("old", "route")}
+    assert got[("old", "route")].forecast_trips == 0 and got[("a", "b")].months_fitted == 12
+
+
 def test_forecast_matches_polyfit(spark):
     months = ["2020-08", "2020-09", "2020-10", "2020-11", "2020-12", "2021-01", "2021-02"]
     rows = []
