@@ -58,16 +58,16 @@ def band_count(containment: float, missed: float = 1e-4) -> int:
     return math.ceil(math.log(missed) / math.log(1 - held / (2 - held)))
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all five-word runs of a text in order; words are letters and digits, in lower case."""
-    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))
-    )
+def word_array(text: Column) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), "")
 
 
-def _long_enough(text: Column) -> Column:
-    return F.size(F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")) >= SHINGLE_WORDS
+def shingles(words: Column) -> Column:
+    """Hashes of all five-word runs in order; empty for fewer words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+    return F.when(F.size(words) >= SHINGLE_WORDS, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
 def _band(hashes: Column, band: int) -> Column:
@@ -80,8 +80,8 @@ def template_table(spark: SparkSession, templates: dict[str, list[str]], bands:
     rows = [(name, i, text) for name, texts in templates.items() for i, text in enumerate(texts)]
     return (
         spark.createDataFrame(rows, "license string, variant int, notice string")
-        .where(_long_enough(F.col("notice")))
-        .withColumn("template", F.array_distinct(shingles(F.col("notice"))))
+        .withColumn("template", F.array_distinct(shingles(word_array(F.col("notice")))))
+        .where(F.size("template") > 0)
         .withColumn("bands", F.array(*[_band(F.col("template"), b) for b in range(bands)]))
     )
 
@@ -99,18 +99,8 @@ def scan_licenses(
     bands = band_count(containment)
     known = template_table(spark, LICENSE_TEMPLATES if templates is None else templates, bands).collect()  # the templates only
     matches = "array<struct<license:string,containment:double,first_word:int>>"
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
-    rows = rows.select(
-        "doc_id",
-        F.when(
-            F.size("words") >= SHINGLE_WORDS,
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(1))),
-                lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)),
-            ),
-        ).otherwise(F.array().cast("array<bigint>")).alias("hashes"),
-    )
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_array(F.col(text)).alias("words"))
+    rows = rows.select("doc_id", shingles(F.col("words")).alias("hashes"))
     if not known:
         return rows.select("doc_id", F.array().cast(matches).alias("licenses"))
 
