@@ -13,6 +13,10 @@ one of their k-t+1 rarest lists, so only those are joined, and a document posted
 fewer than t lists with company is skipped. And each document is first confirmed
 against the likest of a few drawn partners, in several rounds; what that links needs no
 further comparison, so the join only looks for pairs between groups still apart.
+
+In a crowd of texts that are alike but not similar enough, most have passages of their own.
+Shingles that no other candidate holds cannot be in an intersection, so counting them bounds
+the similarity of a pair from above, and the join leaves out what cannot reach the limit.
 """
 
 from __future__ import annotations
@@ -153,6 +157,16 @@ def _best_partners(members: DataFrame, signatures: DataFrame, draw: int, thresho
     return scored.groupBy("a").agg(F.max_by("b", "agreeing").alias("b"))
 
 
+def _with_common(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add how many shingles of each document another member holds too; drop documents with too few for any link."""
+    documents = members.select(F.col("doc").alias("doc_id")).distinct()
+    shingles = sets.join(documents, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc"))
+    own = holders.where("holders = 1").groupBy("doc").agg(F.count("*").alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return members.join(own, "doc", "left").withColumn("common", common).where(100 * common >= percent * F.col("n_shingles"))
+
+
 def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, text: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -196,16 +210,17 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     by_team = placed.groupBy("list", "team").count()
     main = by_team.groupBy("list").agg(F.max_by("team", "count").alias("main"), F.count("*").alias("teams"))
     apart = tables.write(placed.join(main.where("teams > 1"), "list").join(signatures, "doc"))
+    apart = tables.write(_with_common(apart, sets, percent))
     # Members of a list's largest team are only met by the others, never by each other.
     left, right = apart.where("team <> main").alias("l"), apart.alias("r")
-    sizes = [F.col("l.n_shingles"), F.col("r.n_shingles")]
+    both = F.least("l.common", "r.common")  # no intersection is larger
     crossing = (
         left.join(
             right,
             (F.col("l.list") == F.col("r.list"))
             & (F.col("l.team") != F.col("r.team"))
             & ((F.col("r.team") == F.col("r.main")) | (F.col("l.doc") < F.col("r.doc")))
-            & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (100 * both >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - both))
             & (_agreeing("l", "r") >= threshold),
         )
         .select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b"))
