@@ -15,8 +15,9 @@ against the likest of a few drawn partners, in several rounds; what that links n
 further comparison, so the join only looks for pairs between groups still apart.
 
 In a crowd of texts that are alike but not similar enough, most have passages of their own.
-Shingles that no other candidate holds cannot be in an intersection, so counting them bounds
-the similarity of a pair from above, and the join leaves out what cannot reach the limit.
+Shingles that no other candidate holds cannot be in an intersection, nor can those whose place
+in a small bitmap is empty for the partner. Counting them bounds the similarity of a pair from
+above, and the join leaves out what cannot reach the limit.
 """
 
 from __future__ import annotations
@@ -40,9 +41,13 @@ COORDINATES = PACKED * PER_WORD
 #: Rounds that link each document to a drawn partner before the remaining pairs are joined.
 #: They only save work: crowds of copies grow together, and what they miss the join finds.
 DRAWS = 2
+#: 64-bit words of a bitmap that marks each shingle of a text at one of its places.
+MARK_WORDS = 16
 _LOW_BITS = 0x007F7F7F7F7F7F7F
 _HIGH_BITS = 0x0080808080808080
 
+MARKS = [f"marks_{k}" for k in range(MARK_WORDS)]
+SETS = ", ".join(["doc_id long", "shingles array<long>", *(f"{name} long" for name in MARKS)])
 SKETCH = "doc_id long, n_shingles long, sum_a long, sum_b long, places array<long>"
 
 
@@ -107,7 +112,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, values, at in shingle_sets(batch.column(1)):
             sets = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), sets], names=["doc_id", "shingles"])
+            marks = np.zeros((j - i, MARK_WORDS), np.uint64)
+            word = (values >> np.uint64(6)) % np.uint64(MARK_WORDS)
+            owner = np.repeat(np.arange(j - i), np.diff(at))
+            np.bitwise_or.at(marks, (owner, word.astype(np.int64)), np.uint64(1) << (values & np.uint64(63)))
+            columns = [pa.array(column) for column in np.ascontiguousarray(marks.view(np.int64).T)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(i, j - i), sets, *columns], names=["doc_id", "shingles", *MARKS]
+            )
 
 
 def _packed(places: Column) -> list[Column]:
@@ -130,6 +142,14 @@ def _agreeing(a: str, b: str) -> Column:
     return F.lit(COORDINATES) - differ
 
 
+def _most_shared(a: str, b: str) -> Column:
+    """An upper bound of how many shingles of document ``a`` are in ``b``: each mark that ``b`` lacks stands for one that is not."""
+    lacking = F.lit(0)
+    for name in MARKS:
+        lacking = lacking + F.bit_count(F.col(f"{a}.{name}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{name}"))))
+    return F.least(f"{a}.common", F.col(f"{a}.n_shingles") - lacking)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -144,12 +164,17 @@ def _with_team(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return members.withColumn("team", F.col("doc"))
     named = groups.select(F.col("node").alias("doc"), "component_id")
-    return members.join(named, "doc", "left").select("list", "doc", F.coalesce("component_id", "doc").alias("team"))
+    return members.join(named, "doc", "left").select(*members.columns, F.coalesce("component_id", "doc").alias("team"))
 
 
 def _best_partners(members: DataFrame, signatures: DataFrame, draw: int, threshold: int) -> DataFrame:
-    """Draw one member of each list; pair every document with the drawn one of another team most like it."""
-    drawn = members.groupBy("list").agg(F.max_by(F.struct("doc", "team"), F.xxhash64("doc", F.lit(draw))).alias("drawn"))
+    """Draw one member of each list; pair every document with the drawn one of another team most like it.
+
+    The first draw takes the member in the fullest lists. In a crowd of edited copies that is one
+    of the least edited, which more of them are similar to than to any other. Later draws are random.
+    """
+    order = F.xxhash64("doc", F.lit(draw)) if draw else F.struct("company", "doc")
+    drawn = members.groupBy("list").agg(F.max_by(F.struct("doc", "team"), order).alias("drawn"))
     pairs = members.join(drawn, "list").where("team <> drawn.team").select("doc", F.col("drawn.doc").alias("other")).distinct()
     left, right = signatures.withColumnRenamed("doc", "a").alias("l"), signatures.withColumnRenamed("doc", "b").alias("r")
     scored = pairs.join(left, F.col("doc") == F.col("l.a")).join(right, F.col("other") == F.col("r.b"))
@@ -164,7 +189,8 @@ def _with_common(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc"))
     own = holders.where("holders = 1").groupBy("doc").agg(F.count("*").alias("own"))
     common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    return members.join(own, "doc", "left").withColumn("common", common).where(100 * common >= percent * F.col("n_shingles"))
+    able = members.join(own, "doc", "left").withColumn("common", common).where(100 * common >= percent * F.col("n_shingles"))
+    return able.join(sets.select(F.col("doc_id").alias("doc"), *MARKS), "doc")
 
 
 def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, text: str = "text") -> DataFrame:
@@ -188,16 +214,18 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     )
     company = posts.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     shared = posts.join(company, "list")
-    enough = shared.groupBy("doc").agg(F.count("*").alias("lists")).where(F.col("lists") >= threshold)
+    enough = shared.groupBy("doc").agg(F.count("*").alias("lists"), F.sum("size").alias("company")).where(
+        F.col("lists") >= threshold
+    )
     shared = tables.write(shared.join(enough, "doc"))
 
     with_sets = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, SETS))
 
     signatures = tables.write(classes.select(F.col("rep").alias("doc"), "n_shingles", *_packed(F.col("places"))))
     links, groups = None, None
     for draw in range(DRAWS):
-        members = _with_team(shared.select("list", "doc"), groups)
+        members = _with_team(shared.select("list", "doc", "company"), groups)
         found = tables.write(_confirmed(_best_partners(members, signatures, draw, threshold), sets, percent))
         links = found if links is None else links.union(found)
         groups = connected_components(links, tables)
@@ -206,26 +234,25 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
 
     rarest = Window.partitionBy("doc").orderBy("size", "list")  # at most one row for each place
     prefix = shared.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= F.col("lists") - threshold + 1)
-    placed = tables.write(_with_team(prefix.select("list", "doc"), groups))
+    in_order = prefix.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("rank", "list")))["list"].alias("prefix"))
+    placed = tables.write(_with_team(prefix.select("list", "doc").join(in_order, "doc"), groups))
     by_team = placed.groupBy("list", "team").count()
     main = by_team.groupBy("list").agg(F.max_by("team", "count").alias("main"), F.count("*").alias("teams"))
     apart = tables.write(placed.join(main.where("teams > 1"), "list").join(signatures, "doc"))
     apart = tables.write(_with_common(apart, sets, percent))
     # Members of a list's largest team are only met by the others, never by each other.
     left, right = apart.where("team <> main").alias("l"), apart.alias("r")
-    both = F.least("l.common", "r.common")  # no intersection is larger
-    crossing = (
-        left.join(
-            right,
-            (F.col("l.list") == F.col("r.list"))
-            & (F.col("l.team") != F.col("r.team"))
-            & ((F.col("r.team") == F.col("r.main")) | (F.col("l.doc") < F.col("r.doc")))
-            & (100 * both >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - both))
-            & (_agreeing("l", "r") >= threshold),
-        )
-        .select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b"))
-        .distinct()
-    )
+    both = F.least(_most_shared("l", "r"), _most_shared("r", "l"))  # no intersection is larger
+    first_shared = F.array_intersect("l.prefix", "r.prefix")[0]  # a pair is met in one list only
+    crossing = left.join(
+        right,
+        (F.col("l.list") == F.col("r.list"))
+        & (F.col("l.team") != F.col("r.team"))
+        & ((F.col("r.team") == F.col("r.main")) | (F.col("l.doc") < F.col("r.doc")))
+        & (100 * both >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - both))
+        & (_agreeing("l", "r") >= threshold)
+        & (F.col("l.list") == first_shared),
+    ).select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b"))
     links = links.union(tables.write(_confirmed(crossing, sets, percent)))
     groups = connected_components(links, tables)
 
