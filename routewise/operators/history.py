@@ -15,8 +15,8 @@ any number of months is computed in closed form with two windows over
 a run the odd positions are kept. Window partitions hold at most one row per
 month, so they stay small at any data size; both windows share one shuffle.
 
-A run may start from rows stored earlier (a *seed*): seed rows take part in the
-runs as already-stored months and are dropped from the output.
+A run may start from rows stored earlier (a *seed*): a seed row always starts a
+new run, as it is known to be stored, and is dropped from the output.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def history_changes(
 
     ``baseline="stored"`` compares each month with the previous month's stored
     changes; ``baseline="full"`` compares with its full ranking, so only the
-    first month of each run is kept. ``seed`` holds stored rows of months before
-    ``ranked`` (repeats count once); it only matters for the stored baseline.
+    first month of each run is kept. ``seed`` holds the stored rows of months that
+    ``ranked`` lacks (repeats count once); it only matters for the stored baseline.
     """
     if baseline not in ("stored", "full"):
         raise ValueError(f"baseline must be 'stored' or 'full', not {baseline!r}")
@@ -50,7 +50,9 @@ def history_changes(
         )
     idx = month_index(F.col("month"))
     by_route_rank = Window.partitionBy(*ROUTE_RANK).orderBy(idx)
-    rows = rows.withColumn("_run", idx - F.row_number().over(by_route_rank))
+    follows = ~F.col("_seed") & (F.lag(idx).over(by_route_rank) == idx - 1)
+    rows = rows.withColumn("_starts", F.when(follows, 0).otherwise(1))
+    rows = rows.withColumn("_run", F.sum("_starts").over(by_route_rank))
     by_run = Window.partitionBy(*ROUTE_RANK, "_run").orderBy(idx)
     rows = rows.withColumn("_pos", F.row_number().over(by_run))
     keep = (F.col("_pos") % 2 == 1) if baseline == "stored" else (F.col("_pos") == 1)

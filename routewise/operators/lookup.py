@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routewise.errors import RejectedRowsError
 from routewise.schemas import LOOKUP_TEXT_LIMITS
 
 # A dimension is broadcast only when its row count has been checked against this bound.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-class LookupError_(ValueError):
+class LookupError_(RejectedRowsError):
     """The zone lookup cannot serve as a dimension (repeated or null ids, text too long)."""
 
 
@@ -80,9 +81,7 @@ def validate_lookup(lookup: DataFrame, check_lengths: bool = False) -> int:
             if longest is not None and longest > limit:
                 problems.append(f"{c} longer than {limit} characters")
     if problems:
-        found = lookup_problems(lookup).limit(20).collect()
-        detail = ", ".join(f"{x.problem}={x.value}" for x in found)
-        raise LookupError_(f"zone lookup rejected: {'; '.join(problems)} ({detail})")
+        raise LookupError_(f"zone lookup rejected: {'; '.join(problems)}", lookup_problems(lookup))
     return r.rows
 
 

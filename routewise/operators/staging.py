@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routewise.errors import RejectedRowsError
 from routewise.functions.cleaning import null_if_nan, truncate_to_int
 from routewise.functions.months import date_month_index, month_label, month_start, previous_month_label
 from routewise.operators.lookup import (
@@ -40,11 +41,11 @@ PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
 
 
-class DuplicateMonthError(ValueError):
+class DuplicateMonthError(RejectedRowsError):
     """Two accepted batches claim one month."""
 
 
-class RejectedBatchError(ValueError):
+class RejectedBatchError(RejectedRowsError):
     """A batch that a job must load was rejected by the staging rules."""
 
 
@@ -178,17 +179,21 @@ class Staging:
         )
 
     def check_duplicate_months(self) -> None:
-        dup = (
-            self.accepted()
-            .groupBy("month")
-            .agg(F.sort_array(F.collect_list("batch")).alias("batches"))
-            .where(F.size("batches") > 1)
-            .limit(10)
-            .collect()
-        )
-        if dup:
-            detail = "; ".join(f"{r.month}: {', '.join(r.batches)}" for r in dup)
-            raise DuplicateMonthError(f"several accepted batches share a month: {detail}")
+        repeated = self.accepted().groupBy("month").agg(F.sort_array(F.collect_list("batch")).alias("batches"))
+        repeated = repeated.where(F.size("batches") > 1)
+        n, first = repeated.agg(F.count("*"), F.min(F.struct("month", "batches"))).first()
+        if n:
+            raise DuplicateMonthError(
+                f"several accepted batches share a month, in {n} months; {first.month}: {', '.join(first.batches)}", repeated
+            )
+
+    def bad_ids(self) -> DataFrame:
+        """Each zone id (as text, null for a missing one) that the lookup lacks, once for every batch that holds it."""
+        ends = [
+            self.summary.where(F.col(name).isNull()).select("batch", F.col(of).cast("string").alias("id"))
+            for name, of in (("pick_up", "pu_id"), ("drop_off", "do_id"))
+        ]
+        return ends[0].union(ends[1]).distinct()
 
     def release(self) -> None:
         """Drop the cached summary and statistics (later use recomputes them)."""

@@ -39,39 +39,25 @@ def _single_batch(staging: Staging, batch: str) -> str:
     st = rows[0]
     if not st.accepted:
         reason = staging.rejected().where(F.col("batch") == F.lit(batch)).collect()[0].reason
+        bad_ids = staging.bad_ids().where(F.col("batch") == F.lit(batch))
         detail = ""
         if st.bad_id_rows:
-            bad = staging.summary.where(
-                (F.col("batch") == F.lit(batch)) & (F.col("pick_up").isNull() | F.col("drop_off").isNull())
-            )
-            pu = bad.where(F.col("pick_up").isNull()).select(F.col("pu_id").alias("id"))
-            do = bad.where(F.col("drop_off").isNull()).select(F.col("do_id").alias("id"))
-            ids = sorted(
-                "null" if r.id is None else str(r.id) for r in pu.union(do).distinct().limit(50).collect()
-            )
-            detail = f"; bad ids: {', '.join(ids)}"
-        raise RejectedBatchError(f"batch {batch!r} rejected: {reason}{detail}")
+            n, first = bad_ids.agg(F.count("*"), F.min(F.coalesce("id", F.lit("null")))).first()
+            detail = f"; {n} bad ids, such as {first}"
+        raise RejectedBatchError(f"batch {batch!r} rejected: {reason}{detail}", bad_ids)
     return st.month
 
 
 def stage_batches(warehouse: RouteWarehouse, staging: Staging) -> DataFrame:
     """Write the staged rows of every accepted batch to the staging table.
 
-    Rejected batches are reported (logged with their reasons and bad zone ids)
-    before anything is written. Returns the staging table as written.
+    Rejected batches are logged with their reasons before anything is written;
+    ``staging.bad_ids()`` holds their unresolved zone ids. Returns the staging
+    table as written.
     """
-    rejected = staging.rejected().collect()
-    if rejected:
-        bad = staging.summary.where(F.col("pick_up").isNull() | F.col("drop_off").isNull())
-        ids = (
-            bad.where(F.col("pick_up").isNull()).select("batch", F.col("pu_id").alias("id"))
-            .union(bad.where(F.col("drop_off").isNull()).select("batch", F.col("do_id").alias("id")))
-            .groupBy("batch")
-            .agg(F.array_sort(F.collect_set(F.coalesce(F.col("id").cast("string"), F.lit("null")))).alias("ids"))
-        )
-        found = {r.batch: r.ids for r in ids.collect()}
-        for r in rejected:
-            log.warning("batch %s rejected: %s; bad ids: %s", r.batch, r.reason, ", ".join(found.get(r.batch, [])))
+    counts = staging.bad_ids().groupBy("batch").agg(F.count("*").alias("n"))
+    for r in staging.rejected().join(counts, "batch", "left").collect():
+        log.warning("batch %s rejected: %s; %s bad zone ids", r.batch, r.reason, r.n or 0)
     warehouse.create_tables()
     warehouse.write_staging(staging.rows())
     return warehouse.staging()
@@ -153,20 +139,20 @@ def continue_history(
     warehouse: RouteWarehouse,
     staging: Staging,
 ) -> DataFrame:
-    """Append the history of new months, resuming from the stored month before them.
+    """Append the history of new months, each resuming from the stored month before it.
 
-    Stored months are never rewritten; months already stored are skipped.
-    Returns the new rows.
+    Months already loaded are skipped and never rewritten, also those that stored
+    no rank change, so a second call adds nothing. Returns the new rows.
     """
     warehouse.create_tables()
-    stored_months = {r.month for r in warehouse.history().select("month").distinct().collect()}
+    stored_months = set(warehouse.loaded_months())
     months = sorted(r.month for r in staging.accepted().select("month").collect())
     new = [m for m in months if m not in stored_months]
     if not new:
         return warehouse.history().where(F.lit(False))
-    seed_month = previous_label(new[0])
+    before = sorted({previous_label(m) for m in new} & stored_months)
     ranked = route_rank_monthly(staging.route_trips()).where(F.col("month").isin(new))
-    changes = history_changes(ranked, seed=warehouse.history_month(seed_month))
+    changes = history_changes(ranked, seed=warehouse.history().where(F.col("month").isin(before)))
     warehouse.replace_history_months(new, changes)
     refresh_current(warehouse, new[-1])
     return warehouse.history().where(F.col("month").isin(new))
@@ -182,9 +168,7 @@ def repair_history_from(warehouse: RouteWarehouse, staging: Staging, month: str)
         raise ValueError(f"not a YYYY-MM month: {month!r}")
     warehouse.create_tables()
     months = sorted(r.month for r in staging.accepted().where(F.col("month") >= month).select("month").collect())
-    stored_later = [
-        r.month for r in warehouse.history().where(F.col("month") >= month).select("month").distinct().collect()
-    ]
+    stored_later = [m for m in warehouse.loaded_months() if m >= month]
     ranked = route_rank_monthly(staging.route_trips()).where(F.col("month") >= F.lit(month))
     changes = history_changes(ranked, seed=warehouse.history_month(previous_label(month)))
     covered = sorted(set(months) | set(stored_later))

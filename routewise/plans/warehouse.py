@@ -6,9 +6,10 @@
 * ``location_lookup``: the zone dimension
 
 Tables are Parquet with typed columns; VARCHAR limits are checked by Spark on
-every write. One month of history is replaced with a static partition
-overwrite, which also clears the month when the new result is empty, so reruns
-never duplicate rows.
+every write. Months of history are replaced by overwriting their partitions,
+so reruns never duplicate rows and a failed write leaves the old months. A
+month that was loaded without any rank change keeps an empty partition: the
+partitions of the history table are the record of loaded months.
 """
 
 from __future__ import annotations
@@ -109,12 +110,28 @@ class RouteWarehouse:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _drop_history_months(self, months: list[str]) -> None:
-        """Drop the given month partitions (one statement; absent months are ignored)."""
-        if not months:
-            return
-        specs = ", ".join(f"PARTITION (month = {_month_literal(m)})" for m in months)
-        self.spark.sql(f"ALTER TABLE {self.table(HISTORY)} DROP IF EXISTS {specs}")
+    def loaded_months(self) -> list[str]:
+        """Every month that the history was loaded for, also those without rank changes."""
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.table(HISTORY)}").collect()
+        return sorted(r.partition.split("=", 1)[1] for r in parts)
+
+    def _overwrite_history(self, rows: DataFrame) -> list[str]:
+        """Overwrite the months that ``rows`` holds and no others; returns these months."""
+        mode = "spark.sql.sources.partitionOverwriteMode"  # catalog tables take it from the session only
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            rows.select("pick_up", "drop_off", "rank", "month").write.mode("overwrite").insertInto(self.table(HISTORY))
+        finally:
+            self.spark.conf.set(mode, before)
+        return [r.month for r in rows.select("month").distinct().collect()]
+
+    def _clear_history_months(self, months: list[str]) -> None:
+        """Leave the given months loaded but without rows."""
+        if months:
+            specs = [f"PARTITION (month = {_month_literal(m)})" for m in months]
+            self.spark.sql(f"ALTER TABLE {self.table(HISTORY)} DROP IF EXISTS {', '.join(specs)}")
+            self.spark.sql(f"ALTER TABLE {self.table(HISTORY)} ADD IF NOT EXISTS {' '.join(specs)}")
 
     def write_staging(self, rows: DataFrame) -> None:
         """Replace staging with the batch being loaded."""
@@ -129,27 +146,18 @@ class RouteWarehouse:
 
     def replace_history_month(self, month: str, changes: DataFrame) -> None:
         """Replace one month of history; an empty ``changes`` clears the month."""
-        rows = self._materialize(changes.where(F.col("month") == F.lit(month)))
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.table(HISTORY)} PARTITION (month = {_month_literal(month)}) "
-            "SELECT pick_up, drop_off, rank FROM {rows}",
-            rows=rows,
-        )
+        self.replace_history_months([month], changes)
 
     def replace_history_months(self, months: list[str], changes: DataFrame) -> None:
         """Replace every month in ``months`` with the rows of ``changes`` (one write).
 
-        Months of ``months`` without rows are cleared; other months stay as stored.
+        Months of ``months`` without rows are cleared once the others are written;
+        all other months stay as stored.
         """
         for m in months:
             _month_literal(m)
-        rows = self._materialize(changes.where(F.col("month").isin(months)))
-        self._drop_history_months(months)
-        (
-            rows.select("pick_up", "drop_off", "rank", "month")
-            .write.mode("append")
-            .insertInto(self.table(HISTORY))
-        )
+        written = self._overwrite_history(self._materialize(changes.where(F.col("month").isin(months))))
+        self._clear_history_months([m for m in months if m not in written])
 
     def append_history(self, changes: DataFrame) -> None:
         changes.select("pick_up", "drop_off", "rank", "month").write.mode("append").insertInto(
@@ -171,11 +179,10 @@ class RouteWarehouse:
         )
 
     def replace_history(self, rows: DataFrame) -> None:
-        """Overwrite the whole history table."""
-        rows = self._materialize(rows.select("month", "pick_up", "drop_off", "rank"))
-        months = [r.month for r in self.history().select("month").distinct().collect()]
-        self._drop_history_months(months)
-        self.append_history(rows)
+        """Overwrite the whole history table; loaded months without rows stay, but empty."""
+        stored = [r.month for r in self.history().select("month").distinct().collect()]
+        written = self._overwrite_history(self._materialize(rows.select("month", "pick_up", "drop_off", "rank")))
+        self._clear_history_months([m for m in stored if m not in written])
 
     def replace_lookup(self, lookup: DataFrame) -> None:
         self.spark.sql(

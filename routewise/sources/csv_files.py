@@ -1,61 +1,45 @@
 """Trip deliveries as CSV files on storage, read by header name.
 
-Every column is read as text and cast explicitly: a narrow schema on a wide
-file would silently read the wrong columns by position, and files with
-different column orders must not be mixed. ``enforceSchema=False`` makes the
-reader check each file's header against the requested names. Each row keeps
-the file it came from, which is its batch.
+Every file is read by its own header, so files with different columns or column
+orders can be read together. Fields are typed and checked by the rules for landed
+lines. Each row keeps the full path of its file, which is its batch: files of equal
+name in two folders are two batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from routewise.schemas import REQUIRED_TRIP_COLUMNS
-from routewise.sources.landing import TIMESTAMP_TEXT
+from routewise.sources import landing
 from routewise.sources.tables import MissingColumnsError
 
-# Columns read from a delivery and their types after casting.
-CSV_TRIP_COLUMNS = {
-    "lpep_pickup_datetime": "timestamp",
-    "lpep_dropoff_datetime": "timestamp",
-    "PULocationID": "int",
-    "DOLocationID": "int",
-    "passenger_count": "double",
-    "trip_distance": "double",
-    "tip_amount": "double",
-}
-
-
-def _cast(c: str, kind: str):
-    v = F.when(F.col(c) != "", F.col(c))
-    if kind == "timestamp":
-        return F.when(v.rlike(TIMESTAMP_TEXT), v.try_cast("timestamp_ntz"))
-    if kind == "int":
-        d = v.try_cast("double")
-        return F.when(d == F.floor(d), d.cast("int"))
-    d = v.try_cast("double")
-    return F.when(~F.isnan(d), d) if c == "passenger_count" else d
+
+def csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of CSV files. Line 1 is the one that names the pick-up time; the others are not numbered apart."""
+    is_header = F.col("value").contains(landing.REQUIRED_HEADER[0])
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.when(is_header, 1).otherwise(2).alias("line_number"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed trip rows of headered CSV deliveries, with ``source_file`` naming each file.
+    """Typed trip rows of headered CSV deliveries, with ``source_file`` naming each file by its full path.
 
-    Fails before any work on the rows when a file lacks a required column.
+    Raises when a file lacks a required column or holds a line that cannot be parsed;
+    the error carries all such files or lines. Other columns that a file lacks are null.
     """
-    header = spark.read.option("header", True).csv(paths).columns
-    missing = [c for c in REQUIRED_TRIP_COLUMNS if c not in header]
-    if missing:
-        raise MissingColumnsError(f"CSV delivery lacks required column(s): {', '.join(missing)}")
-    present = [c for c in CSV_TRIP_COLUMNS if c in header]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(paths)
-        .select("*", F.col("_metadata.file_name").alias("source_file"))
-    )
-    return raw.select("source_file", *[_cast(c, CSV_TRIP_COLUMNS[c]).alias(c) for c in present])
+    parsed = landing.parse_lines(csv_lines(spark, paths))
+    headers = landing.file_headers(parsed)
+    lacking = headers.where(~F.col("has_required")).select("file_path", "header")
+    n, first = lacking.agg(F.count("*"), F.min("file_path")).first()
+    if n:
+        raise MissingColumnsError(f"{n} CSV files lack a required column, such as {first}", lacking)
+    lines = landing.data_lines(parsed, headers)
+    bad = lines.where(F.col("reason").isNotNull()).select("file_path", "reason", "raw_value")
+    n, first = bad.agg(F.count("*"), F.min("file_path")).first()
+    if n:
+        raise landing.MalformedBatchError(f"{n} CSV lines cannot be parsed, such as in {first}", bad)
+    return lines.select(F.col("file_path").alias("source_file"), *[name for name, _ in landing.INGEST_COLUMNS])

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routewise.errors import RejectedRowsError
 from routewise.schemas import REQUIRED_TRIP_COLUMNS
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(RejectedRowsError):
     """A delivery lacks a column the staging step needs."""
 
 

@@ -113,7 +113,10 @@ def run_landing_validation_stream(
 
     Writes, under ``location``: ``raw`` (stored lines), ``files`` (per-file
     summary) and ``quarantine`` (bad lines), the last two partitioned by month
-    and replaced month by month as files of that month arrive.
+    and replaced month by month as files of that month arrive. A checked month
+    keeps one line without a path in ``quarantine``, so that a month whose lines
+    are all good now replaces what was found before; read it with
+    :func:`quarantined_lines`.
     """
     raw = RawLanding(spark, f"{location}/raw")
 
@@ -122,6 +125,7 @@ def run_landing_validation_stream(
         if not months:
             return
         summary, bad, checks = _validation_for(raw, months)
+        bad = bad.unionByName(checks.batch_checks.select(F.col("batch").alias("month")), allowMissingColumns=True)
         for name, df in (("files", summary), ("quarantine", bad)):
             (
                 df.write.mode("overwrite")
@@ -145,6 +149,17 @@ def validation_result(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/files").select("file_path", "month", "data_lines", "bad_lines", "batch_ok")
 
 
+def quarantined_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line that the validation stream could not parse, by the latest check of its month."""
+    return spark.read.parquet(f"{location}/quarantine").where(F.col("file_path").isNotNull())
+
+
+def rejected_months(spark: SparkSession, location: str) -> DataFrame:
+    """The landed months that the history stream rejects, by the latest check of each month."""
+    checks = spark.read.parquet(f"{location}/checks")
+    return checks.where(~F.col("accepted")).select("month", "bad_lines", "files_missing_columns", "epoch")
+
+
 def run_monthly_history_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -158,8 +173,9 @@ def run_monthly_history_stream(
     After each micro-batch, every landed month from the earliest touched one
     onward is re-staged from the raw table and its history recomputed from the
     stored month before it; those months are replaced in history and the
-    snapshot is set to the last one. Rejected months leave no rows and are
-    recorded in ``<location>/rejected``.
+    snapshot is set to the last one. Rejected months leave no rows. The check of
+    every month is kept in ``<location>/checks``, where a later one replaces it;
+    :func:`rejected_months` reads those that stand.
     """
     raw = RawLanding(spark, f"{location}/raw")
     warehouse.create_tables()
@@ -170,13 +186,11 @@ def run_monthly_history_stream(
             return
         months = [m for m in raw.months() if m >= touched[0]]
         batches = L.LandedBatches(raw.lines(months))
-        rejected = batches.rejected().select(
-            F.col("batch").alias("month"), "bad_lines", "files_missing_columns", F.lit(epoch_id).alias("epoch")
-        )
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
-            f"{location}/rejected"
+        checks = batches.batch_checks.withColumnRenamed("batch", "month").withColumn("epoch", F.lit(epoch_id))
+        checks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
+            f"{location}/checks"
         )
-        for r in rejected.collect():
+        for r in checks.where(~F.col("accepted")).collect():
             log.warning("landed month %s rejected: %s bad lines", r.month, r.bad_lines)
         typed = batches.typed_rows()
         st = Staging(typed, lookup, batch_col="batch")

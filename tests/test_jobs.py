@@ -13,6 +13,7 @@ from routewise.plans.warehouse import RouteWarehouse
 from tests.fixtures import (
     EXPECTED_HISTORY,
     LOOKUP_ROWS,
+    SIX_MONTHS,
     first_batch,
     lookup_df,
     month_batch,
@@ -140,6 +141,44 @@ def test_backfill_continue_and_repair(spark):
     assert hist_set(wh2) == EXPECTED_HISTORY
 
 
+def test_continuing_again_or_month_by_month_equals_the_backfill(spark):
+    trips = six_month_trips(spark)
+    steady = [r for month in ("2021-06", "2021-07") for r in month_batch(month, SIX_MONTHS["2021-05"])]
+    trips = trips.union(trips_df(spark, steady))  # June changes no rank, so it stores no row
+    st = Staging(trips, lookup_df(spark))
+    whole = {tuple(r) for r in jobs.backfill_history(None, st).collect()}
+    assert "2021-06" not in {r[0] for r in whole} and "2021-07" in {r[0] for r in whole}
+    wh = RouteWarehouse.fresh(spark, "t")
+    files = file_names(trips)
+    for f in [*files[:3], files[4], *files[5:]]:  # the fourth month comes late, into a gap
+        jobs.continue_history(wh, Staging(trips.where(F.col("source_file") == f), lookup_df(spark)))
+    jobs.continue_history(wh, st)
+    assert hist_set(wh) - whole == set() and {r[0] for r in whole} == {r[0] for r in hist_set(wh)}
+    before, snapshot = sorted(map(tuple, wh.history().collect())), snap_set(wh)
+    assert jobs.continue_history(wh, st).count() == 0
+    assert sorted(map(tuple, wh.history().collect())) == before and snap_set(wh) == snapshot
+
+
+def test_failed_write_keeps_the_old_months(spark):
+    wh = RouteWarehouse.fresh(spark, "t")
+    ddl = "month STRING, pick_up STRING, drop_off STRING, rank INT"
+    old = [("2020-01", "a", "b", 1), ("2020-02", "a", "b", 2)]
+    wh.append_history(spark.createDataFrame(old, ddl))
+    too_long = spark.createDataFrame([("2020-01", "x" * 51, "b", 1)], ddl)
+    with pytest.raises(Exception):
+        wh.replace_history_months(["2020-01", "2020-02"], too_long)
+    assert hist_set(wh) == set(old)
+
+
+def test_rejected_batch_carries_every_bad_id(spark):
+    name = "green_tripdata_2020-11.csv"
+    bad = [(name, 1, None, None, 1000 + i, 7, 1.0, 1.0, 0.0) for i in range(60)]
+    wh = RouteWarehouse.fresh(spark, "t")
+    with pytest.raises(RejectedBatchError, match="60 bad ids") as error:
+        jobs.run_month(wh, trips_df(spark, first_batch(name) + bad), lookup_df(spark), name)
+    assert {r.id for r in error.value.rows.collect()} == {str(1000 + i) for i in range(60)}
+
+
 def test_dedupe_and_bound_month_parameter(spark):
     wh = RouteWarehouse.fresh(spark, "t")
     rows = [("2018-12", "a", "b", 1), ("2018-12", "a", "b", 1), ("2018-12", "a ", "b", 1), ("2018-11", "a", "b", 1)]

@@ -198,13 +198,34 @@ def test_csv_files_read_by_header_name(spark, sf_small, tmp_path):
     cols = ["lpep_pickup_datetime", "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "tip_amount"]
     for month, path in written.items():
         got = read_trip_csv(spark, path)
-        assert got.select("source_file").distinct().collect()[0][0] == f"green_tripdata_{month}.csv"
+        assert got.select("source_file").distinct().collect()[0][0].endswith(f"{month}/green_tripdata_{month}.csv")
         exp = batches.where(f"batch = '{month}'")
         g = sorted(tuple(norm(v) for v in r) for r in got.select(*cols).toPandas().itertuples(index=False))
         e = sorted(tuple(norm(v) for v in r) for r in exp.select(*cols).toPandas().itertuples(index=False))
         assert g == e
 
 
+def test_csv_files_of_equal_name_and_other_layout_read_together(spark, tmp_path):
+    from routewise.sources.csv_files import read_trip_csv
+
+    texts = {  # made-up trips
+        "2023-01": "lpep_pickup_datetime,PULocationID,DOLocationID,passenger_count\n2023-01-02 10:00:00,4,7,1.0\n",
+        "2023-02": "passenger_count,DOLocationID,PULocationID,lpep_pickup_datetime,tip_amount\n2,7,5,2023-02-02 10:00:00,0.5\n",
+    }
+    for month, text in texts.items():
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "part-00000.csv").write_text(text)
+    paths = [str(tmp_path / month) for month in texts]
+    got = {r.source_file[-25:-15]: r for r in read_trip_csv(spark, paths).collect()}
+    assert len(got) == 2
+    rows = sorted((r.PULocationID, r.DOLocationID, r.passenger_count, r.tip_amount) for r in got.values())
+    assert rows == [(4, 7, 1.0, None), (5, 7, 2.0, 0.5)]
+    (tmp_path / "2023-02" / "part-00001.csv").write_text(texts["2023-01"] + "2023-01-02 10:00:00,4,many,1.0\n")
+    with pytest.raises(L.MalformedBatchError) as error:
+        read_trip_csv(spark, paths)
+    assert [r.raw_value for r in error.value.rows.collect()] == ["many"]
+
+
 def test_csv_without_required_column_fails(spark, tmp_path):
     from routewise.sources.csv_files import read_trip_csv
     from routewise.sources.tables import MissingColumnsError
