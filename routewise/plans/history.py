@@ -98,7 +98,3 @@ def reload_location_lookup(warehouse: RouteWarehouse, lookup: DataFrame) -> Data
 def reload_lookup_from(spark: SparkSession, folder: str) -> DataFrame:
     """Load ``location_lookup`` of ``folder`` into a new warehouse after validation."""
     return reload_location_lookup(RouteWarehouse.fresh(spark, "lookup"), location_lookup(spark, folder))
-
-
-def latest_month_rows(history: DataFrame, month: str) -> DataFrame:
-    return history.where(F.col("month") == F.lit(month)).select("pick_up", "drop_off", "rank")
