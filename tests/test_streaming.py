@@ -105,3 +105,17 @@ def test_monthly_history_stream_equals_seeded_batch(spark, sf_small):
     expected = history_changes(ranked, seed=seed).toPandas()
     assert_same_rows(got, expected)
     assert got.where(F.col("month") == "2023-05").count() == 0
+
+
+def test_late_header_clears_quarantined_lines(spark, tmp_path):
+    header = "lpep_pickup_datetime,lpep_dropoff_datetime,store_and_fwd_flag,PULocationID,DOLocationID," \
+             "passenger_count,trip_distance,tip_amount,total_amount"
+    lines = [(2, "2023-01-02 10:00:00,2023-01-02 10:05:00,N,74,75,1.0,1.5,0.0,3.0"), (1, header)]
+    left = []
+    for number, line in lines:  # the made-up trip arrives before its header
+        rows = spark.createDataFrame([("land/2023-01/a.csv", number, line)], SL.LINE_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = SL.landing_stream(spark, str(tmp_path / "in"))
+        SL.run_landing_validation_stream(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        left.append(SL.quarantined_lines(spark, str(tmp_path / "out")).count())
+    assert left == [1, 0]
