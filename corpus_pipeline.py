@@ -32,8 +32,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
-    grouped = near_duplicates(docs, SharedTables(spark, "near-duplicates"))
+    """Keep the document with the lowest id of each group that shares at least 80% of its shingles."""
+    grouped = near_duplicates(docs, SharedTables(spark, "near-duplicates"), percent=80)
     return docs.join(grouped.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

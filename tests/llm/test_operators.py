@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from routewise.llm import byte_bpe, license_scan, line_dedup, mixing, quality, secret_scan, sharding, token_files
 from routewise.llm.components import connected_components
 from routewise.llm.embedding_duplicates import embedding_duplicates
@@ -169,6 +170,13 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert match_threshold(0.85) == 19
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = words(400).split()
+    near = ["changed" if i in range(20, 180, 20) else w for i, w in enumerate(base)]  # 356 of 436 shingles are shared
+    table = spark.createDataFrame([(0, " ".join(base)), (1, " ".join(near)), (2, words(400))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()) == [0, 2]
+
+
 def test_line_dedup_deletes_from_the_later_document(spark, docs, empty):
     got = by_id(line_dedup.dedup_lines(docs, SharedTables(spark, "t")))
     assert got[9].text == TEXTS[9] and got[10].text == TEXTS[10].split("\n")[1]
