@@ -24,9 +24,7 @@ from routewise.llm.shared import SharedTables, number_table
 
 #: A word counts if its share of documents differs by so many standard errors, and by this
 #: factor. Many common words, a little more frequent in one domain, would else outvote the few that tell.
-MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 4.0
-#: Size of the lexicon; the most significant words stay.
-MAX_WORDS = 256
+MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 24.0
 #: Probabilities are rounded, so documents fall into few kinds when rates are fitted.
 PROBABILITY_DIGITS = 3
 
@@ -50,6 +48,12 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _told(words: Column, lexicon: list[int]) -> Column:
+    """Places in the lexicon, from 0 on, of the words that a text holds."""
+    table = number_table(lexicon, "bigint")
+    return F.transform(F.array_intersect(table, _hashes(words)), lambda word: F.array_position(table, word).cast("int") - 1)
+
+
 def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> DomainModel:
     """Fit the classifier on labelled documents.
 
@@ -79,9 +83,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> D
         for i, (r, m) in enumerate(zip(ratios, margins, strict=True))
     ]
     chosen_words = (
-        found.select("word", F.greatest(*margins).alias("margin"), *telling)
-        .where(" or ".join(f"w_{i} <> 0" for i in range(len(domains))))
-        .orderBy(F.desc("margin"), "word").limit(MAX_WORDS).collect()
+        found.select("word", *telling).where(" or ".join(f"w_{i} <> 0" for i in range(len(domains)))).orderBy("word").collect()
     )
     return DomainModel(
         domains, [math.log(size[d] / every) for d in domains], [r["word"] for r in chosen_words],
@@ -94,14 +96,11 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     words = docs.select(
         F.col("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), word_array(F.col("text")).alias("words")
     )
-    lexicon = number_table(model.lexicon, "bigint")
-    told = words.select(
-        "doc_id", "row_key", F.size("words").cast("long").alias("tokens"), F.array_intersect(lexicon, _hashes(F.col("words"))).alias("told")
-    )
+    told = words.select("doc_id", "row_key", F.size("words").cast("long").alias("tokens"), _told(F.col("words"), model.lexicon).alias("told"))
 
     def score(prior: float, weights: list[float]) -> Column:
         table = number_table(weights)
-        return F.aggregate("told", F.lit(prior), lambda total, word: total + F.get(table, F.array_position(lexicon, word).cast("int") - 1))
+        return F.aggregate("told", F.lit(prior), lambda total, at: total + F.get(table, at))
 
     scores = [score(*of_domain) for of_domain in zip(model.priors, model.weights, strict=True)]
     scored = told.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))

@@ -243,3 +243,11 @@ def test_mix_meets_its_targets(spark, docs, empty):
     unlabelled = mixing.mix_documents(docs, known.where("false"), {"fine": 1.0}, SharedTables(spark, "t"))
     assert {r.copies for r in unlabelled.collect()} == {1}
     assert mixing.mix_documents(empty, known, {"fine": 1.0}, SharedTables(spark, "t")).count() == 0
+
+
+def test_every_telling_word_is_kept(spark):
+    """Each word of a large made-up vocabulary tells, and each document holds one fifth of it."""
+    rows = [(i, " ".join(f"{'bad' if i % 2 else 'fine'}{w}" for w in range(i // 2 % 5, 2000, 5))) for i in range(1000)]
+    known = spark.createDataFrame([(i, "bad" if i % 2 else "fine") for i, _ in rows], "doc_id long, domain string")
+    model = mixing.train_domains(spark.createDataFrame(rows, "doc_id long, text string"), known)
+    assert len(model.lexicon) == 4000
