@@ -31,12 +31,13 @@ PROBABILITY_DIGITS = 3
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Log odds of each domain: a constant, and one weight for each word of the lexicon."""
+    """Log odds of each domain: a constant, one weight for each word of the lexicon, and one for holding no word that speaks for it."""
 
     domains: list[str]
     priors: list[float]
     lexicon: list[int]
     weights: list[list[float]]
+    absent: list[float]
 
 
 def word_array(text: Column) -> Column:
@@ -54,20 +55,26 @@ def _told(words: Column, lexicon: list[int]) -> Column:
     return F.transform(F.array_intersect(table, _hashes(words)), lambda word: F.array_position(table, word).cast("int") - 1)
 
 
+def _speaks(weights: list[float]) -> Column:
+    """Whether a word in ``told`` has a positive weight."""
+    return F.arrays_overlap("told", number_table([at for at, w in enumerate(weights) if w > 0], "int"))
+
+
 def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> DomainModel:
     """Fit the classifier on labelled documents.
 
     ``labels`` has doc_id and domain; at most ``sample`` of its rows are used, those with
     the smallest hashes. Labels without a document or a domain are left out. A word weighs
     in only if its share of documents differs between a domain and the rest by a wide
-    margin and by more than chance explains.
+    margin and by more than chance explains. Most documents hold no word that speaks for a
+    rare domain; that they don't is counted as evidence too.
     """
     chosen = labels.where("domain is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = docs.join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")  # ``sample`` rows at most
     size = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
     domains, every = sorted(size), sum(size.values())
     if len(domains) < 2:
-        return DomainModel(domains, [0.0] * len(domains), [], [[] for _ in domains])
+        return DomainModel(domains, [0.0] * len(domains), [], [[] for _ in domains], [0.0] * len(domains))
     words = labelled.select("domain", F.explode(F.array_distinct(_hashes(word_array(F.col("text"))))).alias("word"))
     found = words.groupBy("word").agg(F.count("*").alias("all"), *[F.count_if(F.col("domain") == d).alias(f"in_{i}") for i, d in enumerate(domains)])
     ratios, margins = [], []
@@ -85,10 +92,14 @@ def train_domains(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> D
     chosen_words = (
         found.select("word", *telling).where(" or ".join(f"w_{i} <> 0" for i in range(len(domains)))).orderBy("word").collect()
     )
-    return DomainModel(
-        domains, [math.log(size[d] / every) for d in domains], [r["word"] for r in chosen_words],
-        [[r[f"w_{i}"] for r in chosen_words] for i in range(len(domains))],
-    )
+    lexicon, weights = [r["word"] for r in chosen_words], [[r[f"w_{i}"] for r in chosen_words] for i in range(len(domains))]
+    told = labelled.select("domain", _told(word_array(F.col("text")), lexicon).alias("told"))
+    without = {r["domain"]: r for r in told.groupBy("domain").agg(*[F.count_if(~_speaks(w)).alias(f"no_{i}") for i, w in enumerate(weights)]).collect()}
+    absent = []
+    for i, d in enumerate(domains):
+        own, rest = without[d][f"no_{i}"], sum(without[e][f"no_{i}"] for e in domains if e != d)
+        absent.append(math.log((own + 0.5) / (size[d] + 1)) - math.log((rest + 0.5) / (every - size[d] + 1)))
+    return DomainModel(domains, [math.log(size[d] / every) for d in domains], lexicon, weights, absent)
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -98,11 +109,12 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
     told = words.select("doc_id", "row_key", F.size("words").cast("long").alias("tokens"), _told(F.col("words"), model.lexicon).alias("told"))
 
-    def score(prior: float, weights: list[float]) -> Column:
+    def score(prior: float, weights: list[float], absent: float) -> Column:
         table = number_table(weights)
-        return F.aggregate("told", F.lit(prior), lambda total, at: total + F.get(table, at))
+        start = F.when(_speaks(weights), F.lit(prior)).otherwise(F.lit(prior + absent))
+        return F.aggregate("told", start, lambda total, at: total + F.get(table, at))
 
-    scores = [score(*of_domain) for of_domain in zip(model.priors, model.weights, strict=True)]
+    scores = [score(*of_domain) for of_domain in zip(model.priors, model.weights, model.absent, strict=True)]
     scored = told.select("doc_id", "row_key", "tokens", F.array(*scores).alias("scores"))
     likely = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     shares = scored.select("doc_id", "row_key", "tokens", likely.alias("likely"))

@@ -55,7 +55,7 @@ class SharedTables:
 
 def number_table(values: list, kind: str = "double") -> Column:
     """A constant array of numbers. Spark folds it to one literal, however long it is."""
-    suffix = "L" if kind == "bigint" else "D"
+    suffix = {"bigint": "L", "int": ""}.get(kind, "D")
     return F.expr(f"array({', '.join(f'{x!r}{suffix}' for x in values)})").cast(f"array<{kind}>")
 
 

@@ -251,3 +251,12 @@ def test_every_telling_word_is_kept(spark):
     known = spark.createDataFrame([(i, "bad" if i % 2 else "fine") for i, _ in rows], "doc_id long, domain string")
     model = mixing.train_domains(spark.createDataFrame(rows, "doc_id long, text string"), known)
     assert len(model.lexicon) == 4000
+
+
+def test_documents_without_bad_words_are_hardly_bad(spark):
+    """One document in five is bad and holds a made-up bad word; the others hold no word that tells."""
+    rows = [(i, words(30) + (" nasty" if i % 5 == 0 else "")) for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(i, "bad" if i % 5 == 0 else "fine") for i, _ in rows], "doc_id long, domain string")
+    got = by_id(mixing.domain_posteriors(table, model := mixing.train_domains(table, known)))
+    assert max(got[i].posteriors[model.domains.index("bad")] for i in range(500) if i % 5) < 0.05
