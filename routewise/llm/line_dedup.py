@@ -1,11 +1,11 @@
 """Repeated passages between documents, found by aligning their lines.
 
-A line that an earlier document also holds links the two documents; each line links to
-the first document that holds it, so a line shared by very many documents gives one
-link for each of them. Linked pairs are aligned with patience diff: lines that occur
+Consecutive lines that together hold enough words are a run. A run that an earlier document
+also holds links the two documents; each run links to the first document that holds it, so
+a run shared by very many documents gives one link for each of them. Linked pairs are aligned with patience diff: lines that occur
 once in either document are anchors, the longest run of anchors in the same order is
 kept, and equal neighbours join them. Aligned blocks of enough words are deleted from
-the later document. The first holder of a line always keeps it.
+the later document. The first holder of a run always keeps it.
 """
 
 from __future__ import annotations
@@ -14,18 +14,38 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.llm.shared import SharedTables
+from routewise.llm.wordhash import run_hashes
 
-#: A block must hold so many words to be deleted; lines of fewer words link no documents.
-MIN_BLOCK_WORDS, MIN_LINK_WORDS = 20, 8
+#: A block must hold so many words to be deleted.
+MIN_BLOCK_WORDS = 20
 
 _NODE = "struct<doc_id:long,text_hash:long>"
 
 
+def line_runs(hashes: np.ndarray, words: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortest runs of at least ``min_words`` words from each line on and up to each line: (first, last, hash).
+
+    The lines of all texts stand end to end, ``sizes`` of them for each text. Together the
+    runs inside a passage of so many words cover all of it.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    full = np.flatnonzero(np.diff(total))
+    first = np.concatenate([full, np.searchsorted(total, total[full + 1] - min_words, side="right") - 1])
+    last = np.concatenate([np.searchsorted(total, total[full] + min_words) - 1, full])
+    inside = (first >= 0) & (last < len(hashes))
+    first, last = np.divmod(np.unique(first[inside] * (len(hashes) + 1) + last[inside]), len(hashes) + 1)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    whole = text[first] == text[last]
+    first, last = first[whole], last[whole]
+    return first, last, run_hashes(hashes.view(np.uint64), first, last).view(np.int64)
+
+
 def patience_matches(old: list[int], new: list[int]) -> list[tuple[int, int]]:
     """Places of equal lines in a common order, anchored at lines unique in both lists."""
     in_old, in_new = Counter(old), Counter(new)
@@ -65,7 +85,7 @@ def repeated_places(old: list[int], new: list[int], words: list[int], min_words:
     """Places in ``new`` of common blocks with at least ``min_words`` words.
 
     Alignment is repeated on what is left, so blocks that changed their order are found
-    too; once no unique line is left, each line stands for itself.
+    too. Once no unique line is left, the runs that both documents hold are taken.
     """
     gone: list[int] = []
     left = list(range(len(new)))
@@ -83,7 +103,14 @@ def repeated_places(old: list[int], new: list[int], words: list[int], min_words:
         taken = {j for _, j in pairs}
         left = [place for j, place in enumerate(left) if j not in taken]
     known = set(old)
-    return sorted(gone + [j for j in left if words[j] >= min_words and new[j] in known])
+    if any(new[j] in known for j in left):
+        counts = dict(zip(new, words, strict=True))
+        in_old = [counts.get(line, min_words) for line in old]  # a line that ``new`` lacks ends a run, which then matches none
+        held = line_runs(np.array(old), np.array(in_old), np.array([len(old)]), min_words)[2]
+        first, last, runs = line_runs(np.array(new), np.array(words), np.array([len(new)]), min_words)
+        shared = np.isin(runs, held)
+        gone += [j for a, b in zip(first[shared].tolist(), last[shared].tolist(), strict=True) for j in range(a, b + 1)]
+    return sorted(set(gone))
 
 
 def _align(min_words: int):
@@ -98,6 +125,18 @@ def _align(min_words: int):
     return align
 
 
+def _runs(min_words: int):
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("hashes").value_lengths().to_numpy()
+            hashes, words = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("hashes", "words"))
+            first, _, found = line_runs(hashes, words, sizes, min_words)
+            holder = np.repeat(np.arange(len(sizes)), sizes)[first]
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(holder)), pa.array(found)], names=["node", "run"])
+
+    return runs
+
+
 def _node(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
 
@@ -114,11 +153,9 @@ def repeated_lines(docs: DataFrame, tables: SharedTables, min_words: int = MIN_B
         )
     )
     lines = tables.write(lines)
-    long = lines.select("node", F.explode(F.arrays_zip("hashes", "words")).alias("x")).where(
-        F.col("x.words") >= min(MIN_LINK_WORDS, min_words)
-    ).select("node", F.col("x.hashes").alias("line"))
-    holders = long.groupBy("line").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    pairs = tables.write(long.join(holders, "line").where("node <> first").select("node", "first").distinct())
+    runs = tables.write(lines.mapInArrow(_runs(min_words), f"node {_NODE}, run long"))
+    holders = runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    pairs = tables.write(runs.join(holders, "run").where("node <> first").select("node", "first").distinct())
     old = lines.select(F.col("node").alias("first"), F.col("hashes").alias("old")).dropDuplicates(["first"])
     new = lines.select("node", F.col("hashes").alias("new"), "words").dropDuplicates(["node"])
     found = pairs.join(old, "first").join(new, "node").select("node", "old", "new", "words")

@@ -105,3 +105,11 @@ def text_slices(offsets: np.ndarray, limit: int = 4 * SEGMENT_BYTES):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, side="right")) - 1)
         yield i, min(j, n)
         i = min(j, n)
+
+
+def run_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``hashes`` from ``first`` to ``last``; equal runs have equal ones wherever they stand."""
+    up, down = _power_tables(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes) * up[: len(hashes)], out=sums[1:])
+    return mix((sums[last + 1] - sums[first]) * down[first])

@@ -186,6 +186,17 @@ def test_line_dedup_deletes_from_the_later_document(spark, docs, empty):
     assert line_dedup.dedup_lines(empty, SharedTables(spark, "t")).count() == 0
 
 
+def test_line_dedup_finds_passages_of_short_lines(spark):
+    passage = [words(7) for _ in range(9)]
+    long = [words(12) for _ in range(5)]
+    texts = [words(30), "\n".join([words(30), *passage]), "\n".join([*passage, words(30)])]
+    texts += [f"{line}\n{words(30)}" for line in long]  # each line of the second passage first stands alone
+    texts += ["\n".join([words(30), *long]), "\n".join([*long, words(30)])]
+    texts += ["\n".join([*passage, words(30), *passage])]
+    got = by_id(line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), SharedTables(spark, "t")))
+    assert [got[i].removed_lines for i in range(len(texts))] == [0, 0, 9, 0, 0, 0, 0, 0, 0, 5, 18]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((20, 16))
