@@ -9,16 +9,29 @@ window really holds then decides.
 
 A band can only be equal where the window holds the one shingle that gives the
 template's value. So windows are formed only in texts that hold such a shingle.
+
+A notice of fewer than five words is one shingle of its own length. It is in a text or not,
+so it is looked for as a whole.
+
+Whole licenses are found by their paragraphs, so a later part of one is enough. A paragraph
+that several licenses share is reported for each of them.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.llm.shared import number_table
+
 SHINGLE_WORDS = 5
+#: Paragraphs of a license with fewer words, such as headings, go with the next one.
+PARAGRAPH_WORDS = 20
 
 #: Short notices and the opening statements of common public licenses.
 LICENSE_TEMPLATES = {
@@ -43,11 +56,42 @@ LICENSE_TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "All rights reserved": ["All rights reserved."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
 
 
+def license_paragraphs() -> dict[str, list[str]]:
+    """The paragraphs of the license texts that come with this package."""
+    found: dict[str, list[str]] = {}
+    for file in resources.files(__package__).joinpath("license_texts").iterdir():
+        parts = [""]
+        for paragraph in re.split(r"\n\s*\n", file.read_text(encoding="utf-8")):
+            parts[-1] += f" {paragraph}"
+            if len(parts[-1].split()) >= PARAGRAPH_WORDS:
+                parts.append("")
+        if parts[-1] and len(parts) > 1:  # a short end goes with the paragraph before
+            parts[-2] += parts[-1]
+        found[file.name.removesuffix(".txt")] = parts[:-1]
+    return found
+
+
+def all_templates() -> dict[str, list[str]]:
+    """The notices and the paragraphs of all known licenses."""
+    paragraphs = license_paragraphs()
+    return {name: LICENSE_TEMPLATES.get(name, []) + paragraphs.get(name, []) for name in sorted({*LICENSE_TEMPLATES, *paragraphs})}
+
+
 def band_count(containment: float, missed: float = 1e-4) -> int:
     """Bands needed so that a window at the worst offset is retrieved with probability 1 - ``missed``.
 
@@ -76,74 +120,79 @@ def _band(hashes: Column, band: int) -> Column:
 
 
 def template_table(spark: SparkSession, templates: dict[str, list[str]], bands: int) -> DataFrame:
-    """One row for each template text of at least five words, with its shingles and bands."""
-    rows = [(name, i, text) for name, texts in templates.items() for i, text in enumerate(texts)]
+    """One row for each template text with a word: its words, its shingles and the shingle that gives each band."""
+    rows = [(name, text) for name, texts in templates.items() for text in texts]
     return (
-        spark.createDataFrame(rows, "license string, variant int, notice string")
-        .withColumn("template", F.array_distinct(shingles(word_array(F.col("notice")))))
-        .where(F.size("template") > 0)
-        .withColumn("bands", F.array(*[_band(F.col("template"), b) for b in range(bands)]))
+        spark.createDataFrame(rows, "license string, notice string")
+        .withColumn("words", word_array(F.col("notice")))
+        .where(F.size("words") > 0)
+        .withColumn("template", F.array_distinct(shingles(F.col("words"))))
+        .withColumn("keys", F.array(*[_band(F.col("template"), b)["shingle"] for b in range(bands)]))
     )
 
 
+def _whole_notice(license: str, words: list[str], text: Column) -> Column:
+    """The first place of a short notice in a text whose words stand between single blanks."""
+    at = F.locate(f" {' '.join(words)} ", text)
+    before = F.substring(text, F.lit(1), at)
+    first_word = F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit("")))
+    return F.when(at > 0, F.struct(F.lit(license).alias("license"), F.lit(1.0).alias("containment"), first_word.alias("first_word")))
+
+
+def _windows(known: Column, hashes: Column, bands: int, containment: float) -> Column:
+    """Matches of one template: retrieve windows by their bands, then measure containment."""
+    length = F.size(known["template"])
+    step = F.greatest(F.floor(length / 4).cast("int"), F.lit(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), step)
+
+    def retrieved(start: Column) -> Column:
+        window = F.slice(hashes, start, length)
+
+        def equal(band: Column) -> Column:
+            return F.array_min(F.transform(window, lambda h: F.xxhash64(h, band))) == F.xxhash64(F.get(known["keys"], band), band)
+
+        return F.arrays_overlap(window, known["keys"]) & F.exists(F.sequence(F.lit(0), F.lit(bands - 1)), equal)
+
+    def measured(start: Column) -> Column:
+        low = F.greatest(start - step, F.lit(1))
+        held = F.size(F.array_intersect(F.slice(hashes, low, length + 2 * step), known["template"]))
+        return F.struct(known["license"].alias("license"), (held / length).alias("containment"), start.alias("first_word"))
+
+    return F.filter(F.transform(F.filter(starts, retrieved), measured), lambda m: m["containment"] >= containment)
+
+
 def scan_licenses(
     docs: DataFrame, templates: dict[str, list[str]] | None = None, containment: float = 0.8, text: str = "text"
 ) -> DataFrame:
-    """Licenses whose notices a text holds to at least ``containment``.
+    """Licenses of which a text holds a notice or a paragraph to at least ``containment``.
 
     Returns one row per document: doc_id and ``licenses``, an array of (license,
     containment, first_word) ordered by name, with the best match of each license. It is
-    empty for a null text and for texts of fewer than five words. Other columns are left out.
+    empty for a null text. Other columns are left out.
     """
-    spark = docs.sparkSession
     bands = band_count(containment)
-    known = template_table(spark, LICENSE_TEMPLATES if templates is None else templates, bands).collect()  # the templates only
+    known = template_table(docs.sparkSession, all_templates() if templates is None else templates, bands).collect()  # the templates only
     matches = "array<struct<license:string,containment:double,first_word:int>>"
+    none = F.array().cast(matches)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_array(F.col(text)).alias("words"))
-    rows = rows.select("doc_id", shingles(F.col("words")).alias("hashes"))
-    if not known:
-        return rows.select("doc_id", F.array().cast(matches).alias("licenses"))
-
-    def windows(row, hashes: Column) -> Column:
-        """Matches of one template: retrieve windows by their bands, then measure containment."""
-        length = len(row["template"])
-        step = max(1, length // 4)
-        template = F.lit(row["template"])
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(step))
-
-        def retrieved(start: Column) -> Column:
-            window = F.slice(hashes, start, length)
-            same = [_band(window, b)["value"] == F.lit(row["bands"][b]["value"]) for b in range(bands)]
-            found = same[0]
-            for other in same[1:]:
-                found = found | other
-            return F.arrays_overlap(window, F.lit(sorted({b["shingle"] for b in row["bands"]}))) & found
-
-        def measured(start: Column) -> Column:
-            low = F.greatest(start - step, F.lit(1))
-            held = F.size(F.array_intersect(F.slice(hashes, low, length + 2 * step), template))
-            return F.struct(F.lit(row["license"]).alias("license"), (held / F.lit(length)).alias("containment"), start.alias("first_word"))
-
-        return F.filter(F.transform(F.filter(starts, retrieved), measured), lambda m: m["containment"] >= containment)
-
-    keys = sorted({band["shingle"] for row in known for band in row["bands"]})
-    # Of the matches of one license the best stays, the first of equals.
-    found = F.flatten(F.array(*[
-        F.when(F.arrays_overlap("hashes", F.lit(sorted({b["shingle"] for b in row["bands"]}))), windows(row, F.col("hashes")))
-        .otherwise(F.array().cast(matches)).cast(matches)
-        for row in known
-    ]))
-    scanned = rows.select("doc_id", F.when(F.arrays_overlap("hashes", F.lit(keys)), found).alias("found"))
-
-    def best(name: str) -> Column:
+    rows = rows.select("doc_id", shingles(F.col("words")).alias("hashes"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("plain"))
+    short = [_whole_notice(row["license"], row["words"], F.col("plain")) for row in known if len(row["words"]) < SHINGLE_WORDS]
+    long = [{k: row[k] for k in ("license", "template", "keys")} for row in known if len(row["words"]) >= SHINGLE_WORDS]
+    found = F.filter(F.array(*short), lambda m: m.isNotNull()).cast(matches) if short else none
+    if long:
+        # Spark parses the constant once, when it plans the query.
+        table = F.from_json(F.lit(json.dumps(long)), "array<struct<license:string,template:array<bigint>,keys:array<bigint>>>")
+        keys = number_table(sorted({key for row in long for key in row["keys"]}), "bigint")
+        near = F.filter(table, lambda t: F.arrays_overlap(t["keys"], F.col("hashes")))
+        inside = F.flatten(F.transform(near, lambda t: _windows(t, F.col("hashes"), bands, containment))).cast(matches)
+        found = F.concat(found, F.when(F.arrays_overlap("hashes", keys), inside).otherwise(none))
+    scanned = rows.select("doc_id", found.alias("found"))
+
+    def best(name: Column) -> Column:
+        """Of the matches of one license the best, the first of equals."""
         own = F.filter("found", lambda m: m["license"] == name)
-        ranked = F.array_sort(F.transform(own, lambda m: F.struct((-m["containment"]).alias("c"), m["first_word"].alias("w"))))
-        top = F.get(ranked, F.lit(0))
-        return F.when(F.size(own) > 0, F.struct(F.lit(name).alias("license"), (-top["c"]).alias("containment"), top["w"].alias("first_word")))
-
-    names = sorted({row["license"] for row in known})
-    return scanned.select(
-        "doc_id",
-        F.when(F.col("found").isNull(), F.array().cast(matches))
-        .otherwise(F.filter(F.array(*[best(n) for n in names]), lambda m: m.isNotNull()).cast(matches)).alias("licenses"),
-    )
+        top = F.array_min(F.transform(own, lambda m: F.struct((-m["containment"]).alias("c"), m["first_word"].alias("w"))))
+        return F.struct(name.alias("license"), (-top["c"]).alias("containment"), top["w"].alias("first_word"))
+
+    names = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["license"])))
+    return scanned.select("doc_id", F.transform(names, best).cast(matches).alias("licenses"))

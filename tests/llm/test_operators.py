@@ -236,6 +236,15 @@ def test_licenses_are_found_inside_texts(spark, docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_short_notices_and_later_parts_of_licenses_are_found(spark):
+    parts = license_scan.license_paragraphs()
+    texts = ["All rights reserved.", f"{words(9)}. ALL RIGHTS  RESERVED {words(9)}", "all rights are reserved"]
+    texts += [f"{words(40)}\n{parts[name][-3]}\n{words(40)}" for name in sorted(parts)]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[tuple(m) for m in got[i].licenses] for i in range(3)] == [[("All rights reserved", 1.0, 1)], [("All rights reserved", 1.0, 10)], []]
+    assert all(name in {m.license for m in got[i].licenses} for i, name in enumerate(sorted(parts), 3))
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     rows, labels = [], []
     for i in range(600):
