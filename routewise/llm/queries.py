@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from routewise.llm import byte_bpe, license_scan, line_dedup, mixing, quality, secret_scan, sharding, token_files
 from routewise.llm.embedding_duplicates import embedding_duplicates
+from routewise.llm.fill_in_middle import fill_in_middle, restored_text
 from routewise.llm.near_duplicates import near_duplicates
+from routewise.llm.passage_dedup import dedup_passages
 from routewise.llm.shared import SharedTables
 
 #: Bytes of text in a shard, and the wanted shares of domains.
@@ -96,3 +98,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses whose notices each document holds."""
     return license_scan.scan_licenses(_documents(spark, folder))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    rest = dedup_passages(_documents(spark, folder), SharedTables(spark, "passages"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all texts, each taken apart again."""
+    made = fill_in_middle(_documents(spark, folder))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
