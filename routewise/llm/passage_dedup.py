@@ -359,7 +359,7 @@ def repeated_spans(docs: DataFrame, tables: SharedTables, length: int, crowd: in
     places = open_runs.join(split, "anchor", "left").groupBy("doc", "text_hash").agg(F.collect_list(place).alias("runs"))
     strings = docs.join(places, ["doc", "text_hash"]).mapInArrow(_cut_strings(length), _STRING)
     compared = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_strings(length), _SPAN)
-    return runs.where(F.col("state") == REPEATED).select(*compared.columns).unionByName(compared)
+    return tables.write(runs.where(F.col("state") == REPEATED).select(*compared.columns).unionByName(compared))
 
 
 def dedup_passages(docs: DataFrame, tables: SharedTables, length: int = 50, crowd: int = CROWD, wide: int = WIDE) -> DataFrame:

@@ -38,9 +38,18 @@ class SharedTables:
         self._written: list[tuple[DataFrame, str]] = []
 
     def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return it as a table without lineage."""
+        """Write ``df`` once and return it as a table without lineage.
+
+        Nobody reads the shuffle files behind it any more, so they are removed at once.
+        """
         path = f"{self.root}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(cleanup, "false")
+        self.spark.conf.set(cleanup, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(cleanup, before)
         back = self.spark.read.schema(df.schema).parquet(path)
         self._written.append((back, path))
         return back

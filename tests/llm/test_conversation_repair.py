@@ -90,7 +90,7 @@ def test_a_repaired_conversation_needs_no_repair(spark):
     assert [r.edit for r in repair_conversations(again).select("edit").distinct().collect()] == ["K"]
 
 
-@pytest.mark.parametrize("pattern", ["ua", "uuaa", "suauau"])
+@pytest.mark.parametrize("pattern", ["ua", "suuaau"])
 def test_settled_edits_are_handed_out_while_turns_arrive(pattern):
     repair, waiting, handed = Repair(), 0, 0
     for n in range(3000):
