@@ -65,6 +65,16 @@ def summary_measures(columns: list[str]) -> list:
     return aggs
 
 
+def trip_summary(trips: DataFrame, batch_col: str) -> DataFrame:
+    """Trips aggregated, map-side first, to batch, pick-up month and both zone ids."""
+    return trips.groupBy(
+        F.col(batch_col).alias("batch"),
+        month_start(F.col(PICKUP)).alias("pickup_month"),
+        F.col("PULocationID").alias("pu_id"),
+        F.col("DOLocationID").alias("do_id"),
+    ).agg(*summary_measures(trips.columns))
+
+
 class Staging:
     """Staging of many batches in one job.
 
@@ -123,13 +133,7 @@ class Staging:
         return cls(None, lookup, summary=summary, **kwargs)
 
     def _summarise(self) -> DataFrame:
-        t = self.trips
-        summary = t.groupBy(
-            F.col(self.batch_col).alias("batch"),
-            month_start(F.col(PICKUP)).alias("pickup_month"),
-            F.col("PULocationID").alias("pu_id"),
-            F.col("DOLocationID").alias("do_id"),
-        ).agg(*summary_measures(t.columns))
+        summary = trip_summary(self.trips, self.batch_col)
         if self.names is None:
             return summary
         return resolve_zone_ids(summary, self.names, "pu_id", "do_id")

@@ -21,7 +21,7 @@ from routewise.functions.months import is_month_label, previous_label
 from routewise.operators.history import history_changes, month_changes
 from routewise.operators.ranking import route_rank_monthly
 from routewise.operators.staging import RejectedBatchError, Staging
-from routewise.plans.warehouse import RouteWarehouse
+from routewise.plans.warehouse import LedgerEntry, RouteWarehouse
 
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,14 @@ class MissingInputError(FileNotFoundError):
     """The delivery a job was asked to load is absent."""
 
 
+class MissingDeliveriesError(ValueError):
+    """A repair would have to recompute months whose deliveries it was not given."""
+
+    def __init__(self, months: list[str]):
+        super().__init__(f"no accepted delivery for the stored months {', '.join(months)}")
+        self.months = months
+
+
 def _single_batch(staging: Staging, batch: str) -> str:
     """The month of one accepted batch; raises when it is absent or rejected."""
     rows = staging.stats.where(F.col("batch") == F.lit(batch)).collect()
@@ -135,6 +143,17 @@ def backfill_history(
     return warehouse.history().where(F.col("month").isin(months))
 
 
+def ledger_entries(staging: Staging, months: list[str]) -> dict[str, LedgerEntry]:
+    """What the ledger says about each accepted month: its delivery, trips and ranked routes."""
+    volumes = staging.cells().groupBy("month", "batch").agg(
+        F.sum("trips").alias("trips"), F.count_distinct("pick_up", "drop_off").alias("routes")
+    )
+    return {
+        r.month: LedgerEntry(r.month, "loaded", r.batch, None, r.trips, r.routes)
+        for r in volumes.where(F.col("month").isin(months)).collect()
+    }
+
+
 def continue_history(
     warehouse: RouteWarehouse,
     staging: Staging,
@@ -153,7 +172,7 @@ def continue_history(
     before = sorted({previous_label(m) for m in new} & stored_months)
     ranked = route_rank_monthly(staging.route_trips()).where(F.col("month").isin(new))
     changes = history_changes(ranked, seed=warehouse.history().where(F.col("month").isin(before)))
-    warehouse.replace_history_months(new, changes)
+    warehouse.replace_history_months(new, changes, ledger_entries(staging, new))
     refresh_current(warehouse, new[-1])
     return warehouse.history().where(F.col("month").isin(new))
 
@@ -162,17 +181,19 @@ def repair_history_from(warehouse: RouteWarehouse, staging: Staging, month: str)
     """Recompute ``month`` and every later month from the stored month before it.
 
     Replaces those months in history and sets the snapshot to the last month.
-    Returns the recomputed rows.
+    ``staging`` has to cover every loaded month from ``month`` on: one that it lacks
+    can't be recomputed, so nothing is written then. Returns the recomputed rows.
     """
     if not is_month_label(month):
         raise ValueError(f"not a YYYY-MM month: {month!r}")
     warehouse.create_tables()
     months = sorted(r.month for r in staging.accepted().where(F.col("month") >= month).select("month").collect())
-    stored_later = [m for m in warehouse.loaded_months() if m >= month]
+    lacking = sorted({m for m in warehouse.loaded_months() if m >= month} - set(months))
+    if lacking:
+        raise MissingDeliveriesError(lacking)
     ranked = route_rank_monthly(staging.route_trips()).where(F.col("month") >= F.lit(month))
     changes = history_changes(ranked, seed=warehouse.history_month(previous_label(month)))
-    covered = sorted(set(months) | set(stored_later))
-    warehouse.replace_history_months(covered, changes)
+    warehouse.replace_history_months(months, changes, ledger_entries(staging, months))
     if months:
         refresh_current(warehouse, months[-1])
     return warehouse.history().where(F.col("month") >= F.lit(month))

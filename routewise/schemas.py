@@ -77,6 +77,10 @@ SNAPSHOT_SCHEMA = T.StructType(
 STAGING_DDL = "month VARCHAR(20), pick_up VARCHAR(50), drop_off VARCHAR(50), passenger_count INT"
 HISTORY_DDL = "pick_up VARCHAR(50), drop_off VARCHAR(50), rank INT, month VARCHAR(20)"
 SNAPSHOT_DDL = "pick_up VARCHAR(50), drop_off VARCHAR(50), rank INT"
+LEDGER_DDL = (
+    "recorded_at BIGINT, month STRING, status STRING, delivery STRING, reason STRING, "
+    "trips BIGINT, ranked_routes BIGINT, new_rows BIGINT"
+)
 LOOKUP_DDL = "location_id INT, borough VARCHAR(15), zone VARCHAR(45), service_zone VARCHAR(15)"
 
 # Length limits of the lookup's text columns, in characters.

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from routewise.operators.history import history_changes
 from routewise.operators.ranking import route_rank_monthly
-from routewise.operators.staging import Staging
+from routewise.operators.staging import Staging, trip_summary
 from routewise.plans.warehouse import RouteWarehouse
 from routewise.plans import jobs
 from routewise.functions.months import previous_label
@@ -170,40 +170,51 @@ def run_monthly_history_stream(
 ) -> None:
     """Continue the stored route-rank history as landed month folders arrive.
 
-    After each micro-batch, every landed month from the earliest touched one
-    onward is re-staged from the raw table and its history recomputed from the
-    stored month before it; those months are replaced in history and the
-    snapshot is set to the last one. Rejected months leave no rows. The check of
-    every month is kept in ``<location>/checks``, where a later one replaces it;
-    :func:`rejected_months` reads those that stand.
+    Only the months that a micro-batch touches are parsed. What the history needs of them, the
+    trips by pick-up month and zone ids, is kept in ``<location>/summary``, so the later months are ranked
+    again without their lines. Each month is compared with the stored month before it, whichever
+    source that came from, and the snapshot is set to the last landed month.
+
+    The check of every month is kept in ``<location>/checks``, where a later one replaces it;
+    :func:`rejected_months` reads those that stand. A rejected month leaves no rows and does not count as
+    loaded, so a corrected delivery of it is taken by any job.
     """
     raw = RawLanding(spark, f"{location}/raw")
     warehouse.create_tables()
 
+    def replace_months(df: DataFrame, name: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month").parquet(f"{location}/{name}")
+
     def process(batch: DataFrame, epoch_id: int) -> None:
         touched = raw.append(batch, epoch_id)
         if not touched:
             return
-        months = [m for m in raw.months() if m >= touched[0]]
-        batches = L.LandedBatches(raw.lines(months))
-        checks = batches.batch_checks.withColumnRenamed("batch", "month").withColumn("epoch", F.lit(epoch_id))
-        checks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
-            f"{location}/checks"
-        )
-        for r in checks.where(~F.col("accepted")).collect():
-            log.warning("landed month %s rejected: %s bad lines", r.month, r.bad_lines)
-        typed = batches.typed_rows()
-        st = Staging(typed, lookup, batch_col="batch")
-        stamped = sorted(r.month for r in st.accepted().select("month").collect())
-        ranked = route_rank_monthly(st.route_trips())
-        seed = warehouse.history_month(previous_label(touched[0]))
-        changes = history_changes(ranked, seed=seed)
-        covered = sorted(set(months) | set(stamped))
-        warehouse.replace_history_months(covered, changes)
-        if stamped:
-            jobs.refresh_current(warehouse, stamped[-1])
-        st.release()
+        batches = L.LandedBatches(raw.lines(touched))
+        replace_months(batches.batch_checks.withColumnRenamed("batch", "month").withColumn("epoch", F.lit(epoch_id)), "checks")
+        parsed = trip_summary(batches.typed_rows(), "batch")
+        replace_months(parsed.withColumn("month", F.col("batch")), "summary")
         batches.release()
+        checks = spark.read.parquet(f"{location}/checks").where(F.col("month") >= touched[0]).collect()
+        for r in checks:
+            if not r.accepted and r.month in touched:
+                log.warning("landed month %s rejected: %s bad lines", r.month, r.bad_lines)
+        # A month that is rejected now may still have the summary of an earlier check.
+        summary = spark.read.schema(parsed.withColumn("month", F.col("batch")).schema).parquet(f"{location}/summary")
+        summary = summary.where(F.col("month").isin([r.month for r in checks if r.accepted])).drop("month")
+        st = Staging.from_summary(summary, lookup)
+        months = sorted(r.month for r in st.accepted().select("month").collect())
+        landed = {r.month for r in checks}
+        gone = [e.month for e in warehouse.ledger() if e.status == "loaded" and e.delivery in landed and e.month not in months]
+        if gone:
+            warehouse.remove_history_months(gone)
+        before = sorted({previous_label(m) for m in months} - set(months))
+        seed = warehouse.history().where(F.col("month").isin(before))
+        changes = history_changes(route_rank_monthly(st.route_trips()), seed=seed)
+        warehouse.replace_history_months(months, changes, jobs.ledger_entries(st, months))
+        if months:
+            jobs.refresh_current(warehouse, months[-1])
+        st.release()
 
     (
         stream.writeStream.foreachBatch(process)

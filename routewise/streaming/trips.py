@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.functions.months import month_start
-from routewise.operators.staging import PICKUP, Staging, summary_measures
+from routewise.operators.staging import PICKUP, Staging, summary_measures, trip_summary
 from routewise.schemas import TRIP_RECORD_SCHEMA
 
 
@@ -57,12 +57,7 @@ def _run_complete(agg: DataFrame, target: str, checkpoint: str, name: str) -> No
 
 def run_route_summary_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Maintain the staging summary of streamed trips in ``target``."""
-    agg = stream.groupBy(
-        F.col("source_file").alias("batch"),
-        month_start(F.col(PICKUP)).alias("pickup_month"),
-        F.col("PULocationID").alias("pu_id"),
-        F.col("DOLocationID").alias("do_id"),
-    ).agg(*summary_measures(stream.columns))
+    agg = trip_summary(stream, "source_file")
     _run_complete(agg, target, checkpoint, "route_summary")
 
 
