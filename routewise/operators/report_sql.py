@@ -272,3 +272,23 @@ SELECT f.month, coalesce(acc.trips, 0) AS trips, coalesce(acc.passengers, 0) AS
        acc.passengers / acc.trips AS avg_passengers, f.rejected_files
 FROM f LEFT JOIN acc ON acc.month = f.month LEFT JOIN z ON z.month = f.month
 """
+
+BUSIEST_MOMENT_DAILY = """
+WITH t AS (SELECT lpep_pickup_datetime AS a, lpep_dropoff_datetime AS b FROM trip_records
+           WHERE lpep_dropoff_datetime > lpep_pickup_datetime),
+days AS (SELECT DISTINCT unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS moment FROM t),
+changes AS (SELECT a AS moment, 1 AS n FROM t UNION ALL SELECT b, -1 FROM t UNION ALL SELECT moment, 0 FROM days),
+running AS (SELECT moment, sum(n) OVER (ORDER BY moment) AS n FROM changes),
+peaks AS (SELECT CAST(moment AS DATE) AS day, moment, n, row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) AS place
+          FROM running)
+SELECT day, CAST(n AS BIGINT) AS peak_trips, moment AS peak_at FROM peaks WHERE place = 1 AND n > 0
+"""
+
+ROUTE_RANK_PERIODS = (
+    _RANKED
+    + """, runs AS (SELECT *, CAST(month[:4] AS INT) * 12 + CAST(month[6:] AS INT)
+                         - row_number() OVER (PARTITION BY pick_up, drop_off, rank ORDER BY month) AS run FROM ranked)
+SELECT pick_up, drop_off, rank, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS INTEGER) AS months,
+       max(month) = (SELECT max(month) FROM ranked) AS open
+FROM runs GROUP BY pick_up, drop_off, rank, run"""
+)

@@ -252,6 +252,11 @@ class Staging:
         """Trips per (month, pick_up, drop_off) over accepted batches."""
         return self.cells().groupBy("month", "pick_up", "drop_off").agg(F.sum("trips").alias("trips"))
 
+    def accepted_trips(self) -> DataFrame:
+        """Input rows of accepted batches as delivered, with their ``month``."""
+        acc = self._accepted_broadcast().select(F.col("batch").alias(self.batch_col), "month")
+        return self.trips.join(acc, self.batch_col)
+
     def rows(self, *extra_columns: str) -> DataFrame:
         """Row-level staged trips: one row per input row of accepted batches.
 

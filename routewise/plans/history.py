@@ -66,6 +66,39 @@ def backfilled_history_for_month(spark: SparkSession, folder: str, month: str =
     return history_for_month(wh, month)
 
 
+def snapshot_at(warehouse: RouteWarehouse, month: str) -> DataFrame:
+    """The snapshot as it stood once ``month`` was loaded, read from its partition of the history.
+
+    That is the history of the last loaded month up to then, empty if that month changed no rank.
+    """
+    loaded = [m for m in warehouse.loaded_months() if m <= month]
+    return warehouse.history_month(loaded[-1] if loaded else month).select("pick_up", "drop_off", "rank")
+
+
+def rank_changes_between(warehouse: RouteWarehouse, month_a: str, month_b: str) -> DataFrame:
+    """Stored (route, rank) rows of either month that the other one lacks, each with its month."""
+    stored = warehouse.history().where(F.col("month").isin(month_a, month_b)).distinct()
+    route_rank = ("pick_up", "drop_off", "rank")
+    lone = stored.groupBy(*route_rank).agg(F.min("month").alias("month"), F.count(F.lit(1)).alias("months"))
+    return lone.where((F.col("months") == 1) & F.lit(month_a != month_b)).select("month", *route_rank)
+
+
+def backfilled_snapshot_at(spark: SparkSession, folder: str, month: str = "2022-08") -> DataFrame:
+    """Backfill ``folder`` into a new warehouse and look up an earlier snapshot."""
+    wh = RouteWarehouse.fresh(spark, "history")
+    jobs.backfill_history(wh, trip_staging(spark, folder))
+    return snapshot_at(wh, month)
+
+
+def backfilled_changes_between(
+    spark: SparkSession, folder: str, month_a: str = "2022-07", month_b: str = "2022-11"
+) -> DataFrame:
+    """Backfill ``folder`` into a new warehouse and compare two of its months."""
+    wh = RouteWarehouse.fresh(spark, "history")
+    jobs.backfill_history(wh, trip_staging(spark, folder))
+    return rank_changes_between(wh, month_a, month_b)
+
+
 def dedupe_history(warehouse: RouteWarehouse) -> DataFrame:
     """Rewrite the history keeping each distinct stored row once (all columns, exact text)."""
     repaired = warehouse.history().distinct()

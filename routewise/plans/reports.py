@@ -17,6 +17,9 @@ from routewise.operators.forecast import route_demand_forecast as demand_forecas
 from routewise.operators.imputation import predict_passengers, train_passenger_model
 from routewise.operators.lookup import resolve_zone_ids
 from routewise.operators.history import history_changes
+from routewise.operators.occupancy import busiest_moments
+from routewise.operators.periods import route_rank_periods as rank_periods
+from routewise.operators.plausibility import implausible_trips as find_implausible
 from routewise.operators.ranking import latest_leaderboard, route_rank_monthly as rank_routes
 from routewise.operators.staging import Staging, batch_month_stats as stats_of
 from routewise.sources.tables import location_lookup, trip_records
@@ -187,22 +190,20 @@ def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next month's trips and rank per route from a trend over the last six months."""
+    """Next month's trips and rank per route from the trend of its whole history."""
     st = trip_staging(spark, folder)
     months = [r.month for r in st.accepted().select("month").collect()]
     return demand_forecast(st.route_trips(), months)
 
 
 def passenger_count_model_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows whose missing passenger counts come from the median model, not the file mean.
+    """Staged rows whose missing passenger counts are drawn from those of similar trips.
 
     Columns: ``month, pick_up, drop_off, passenger_count, imputed``.
     """
-    trips = trip_records(spark, folder)
-    st = Staging(trips, location_lookup(spark, folder))
-    accepted = trips.join(st._accepted_broadcast().select(F.col("batch").alias("source_file"), "month"), "source_file")
-    model = train_passenger_model(accepted)
-    named = resolve_zone_ids(predict_passengers(accepted, model), st.names, how="inner")
+    st = trip_staging(spark, folder)
+    trips = st.accepted_trips()
+    named = resolve_zone_ids(predict_passengers(trips, train_passenger_model(trips)), st.names, how="inner")
     known = truncate_to_int(null_if_nan(F.col("passenger_count")))
     return named.select(
         "month",
@@ -213,6 +214,24 @@ def passenger_count_model_fill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def busiest_moment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most trips under way at one moment and when that was first reached."""
+    return busiest_moments(trip_records(spark, folder), "lpep_pickup_datetime", "lpep_dropoff_datetime")
+
+
+def route_rank_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of months in which a route keeps its rank."""
+    return rank_periods(rank_routes(trip_staging(spark, folder).route_trips()))
+
+
+def implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted trips whose distance, duration or fare does not fit their route, with reasons and score."""
+    times = "lpep_pickup_datetime", "lpep_dropoff_datetime"
+    trips = trip_staging(spark, folder).rows("source_file", *times, "trip_distance", "fare_amount")
+    seconds = F.timestamp_diff("SECOND", *map(F.col, times))
+    return find_implausible(trips.drop("passenger_count").withColumn("duration_s", seconds))
+
+
 def rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery the staging rules reject, with the reasons and the bad zone ids found."""
     st = trip_staging(spark, folder)

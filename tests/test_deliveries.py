@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routewise.operators.staging import DuplicateMonthError, Staging
-from routewise.plans import deliveries, jobs
+from routewise.plans import deliveries, history, jobs
 from routewise.plans.history import history_backfill
 from routewise.plans.warehouse import LedgerEntry, RouteWarehouse
 from routewise.sources.tables import landing_lines, location_lookup, trip_records
@@ -66,9 +66,9 @@ def test_catching_up_loads_each_month_once(spark, delivered):
         "green_tripdata_2021-04.csv": "1 rows with bad zone ids", "2021-07": "1 bad lines, 0 files missing columns",
     }
     assert wh.snapshot().count() == 1
-    history, record = all_rows(wh.history()), wh.ledger()
+    stored, record = all_rows(wh.history()), wh.ledger()
     assert deliveries.catch_up_deliveries(wh, trips, lines, lookup_df(spark)).collect() == first
-    assert all_rows(wh.history()) == history and wh.ledger() == record
+    assert all_rows(wh.history()) == stored and wh.ledger() == record
     # The corrected month loads, and only that one.
     lines = lines.where("line <> 'cut off'")
     again = {r.month: r for r in deliveries.catch_up_deliveries(wh, trips, lines, lookup_df(spark)).collect()}
@@ -164,3 +164,24 @@ def test_corrected_delivery_of_a_month_the_stream_rejected_is_loaded(spark, sf_s
     )
     assert {r.month: r.status for r in status.collect()}["2023-05"] == "loaded"
     assert LedgerEntry("2023-05", "removed") not in wh.ledger()
+
+
+def test_snapshots_and_months_are_read_back_from_the_history(spark):
+    months = {"2021-01": {A: 2, B: 1}, "2021-02": {A: 2, B: 1}, "2021-03": {A: 1, B: 2}, "2021-05": {A: 1, B: 2}}
+    wh = RouteWarehouse.fresh(spark, "t")
+    trips, at = [r for m, c in months.items() for r in month_batch(m, c)], {}
+    for month in months:
+        jobs.run_month(wh, trips_df(spark, trips), lookup_df(spark), f"green_tripdata_{month}.csv")
+        at[month] = all_rows(wh.snapshot())
+    assert at["2021-02"] == []  # no rank changed
+    at |= {"2020-12": [], "2021-04": at["2021-03"], "2022-01": at["2021-05"]}
+    for month, rows in at.items():
+        assert all_rows(history.snapshot_at(wh, month)) == rows
+    a, b = {r[1:] for r in all_rows(wh.history_month("2021-01"))}, {r[1:] for r in all_rows(wh.history_month("2021-03"))}
+    expected = sorted([("2021-01", *r) for r in a - b] + [("2021-03", *r) for r in b - a])
+    assert len(expected) == 4
+    for pair in (("2021-01", "2021-03"), ("2021-03", "2021-01")):
+        assert all_rows(history.rank_changes_between(wh, *pair)) == expected
+    assert all_rows(history.rank_changes_between(wh, "2021-03", "2021-05")) == []
+    assert all_rows(history.rank_changes_between(wh, "2021-01", "2021-01")) == []
+    assert all_rows(history.rank_changes_between(wh, "2021-01", "2021-02")) == [("2021-01", *r) for r in sorted(a)]

@@ -40,6 +40,8 @@ CASES = [
     (P.lookup_audit, S.LOOKUP_AUDIT),
     (P.batch_quality_report, S.BATCH_QUALITY_REPORT),
     (P.monthly_summary, S.MONTHLY_SUMMARY),
+    (P.busiest_moment_daily, S.BUSIEST_MOMENT_DAILY),
+    (P.route_rank_periods, S.ROUTE_RANK_PERIODS),
 ]
 
 
