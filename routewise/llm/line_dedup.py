@@ -5,7 +5,9 @@ also holds links the two documents; each run links to the first document that ho
 a run shared by very many documents gives one link for each of them. Linked pairs are aligned with patience diff: lines that occur
 once in either document are anchors, the longest run of anchors in the same order is
 kept, and equal neighbours join them. Aligned blocks of enough words are deleted from
-the later document. The first holder of a run always keeps it.
+the later document. Lines that neither document holds only once give no anchor: when nothing else is
+left, the runs that both documents hold are deleted as they are, wherever they stand. The first
+holder of a run always keeps it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,11 @@ from routewise.llm.wordhash import run_hashes
 #: A block must hold so many words to be deleted.
 MIN_BLOCK_WORDS = 20
 
+WORD = r"[^\x20\x09-\x0D]+"
+
+#: Bits of the filter for each document to cut, and at most.
+BITS, MOST_BITS = 16, 1 << 28
+
 _NODE = "struct<doc_id:long,text_hash:long>"
 
 
@@ -149,31 +156,56 @@ def repeated_lines(docs: DataFrame, tables: SharedTables, min_words: int = MIN_B
         .select(
             "node",
             F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
-            F.transform("lines", lambda x: F.length(F.trim(x)) - F.length(F.replace(F.trim(x), F.lit(" "))) + F.least(F.length(F.trim(x)), F.lit(1))).alias("words"),
+            F.transform("lines", lambda x: F.regexp_count(x, F.lit(WORD))).alias("words"),
         )
     )
-    lines = tables.write(lines)
+    lines = tables.write(lines.dropDuplicates(["node"]))
     runs = tables.write(lines.mapInArrow(_runs(min_words), f"node {_NODE}, run long"))
     holders = runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     pairs = tables.write(runs.join(holders, "run").where("node <> first").select("node", "first").distinct())
-    old = lines.select(F.col("node").alias("first"), F.col("hashes").alias("old")).dropDuplicates(["first"])
-    new = lines.select("node", F.col("hashes").alias("new"), "words").dropDuplicates(["node"])
+    old = lines.select(F.col("node").alias("first"), F.col("hashes").alias("old"))
+    new = lines.select("node", F.col("hashes").alias("new"), "words")
     found = pairs.join(old, "first").join(new, "node").select("node", "old", "new", "words")
     aligned = found.mapInArrow(_align(min_words), f"node {_NODE}, places array<int>").where(F.size("places") > 0)
     return aligned.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
 
 
+def may_be_among(docs: DataFrame, key: str, keys: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """Add ``maybe``: true for every row whose ``key`` (a long) is in ``keys``, and for few others.
+
+    The keys are marked in a bitmap of bounded size, which is broadcast; a full one only lets more rows through.
+    """
+    block = 32768  # bits of one value of Spark's bitmap functions
+    blocks = min(max(keys.count() * BITS, block), most_bits) // block
+    spot = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks * block))
+    marks = keys.select(spot(F.col(key)).alias("spot")).groupBy(F.floor(F.col("spot") / block).alias("block")).agg(
+        F.bitmap_construct_agg(F.col("spot") % block).alias("bits")
+    )
+    at = spot(F.col(key))
+    marked = docs.withColumn("block", F.floor(at / block)).join(F.broadcast(marks), "block", "left")
+    byte = F.conv(F.hex(F.substring("bits", (at % block / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.withColumn("maybe", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("block", "bits")
+
+
 def dedup_lines(docs: DataFrame, tables: SharedTables, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """Delete passages that an earlier document (by ``doc_id``) holds too.
 
-    Returns the input's columns and ``removed_lines``. A document whose every line with a
-    word was deleted stays with an empty text. A null or empty text stays as it is. Rows
+    Returns the input's columns and ``removed_lines``; an input column of that name is replaced. A document
+    whose every line with a word was deleted stays with an empty text. A null or empty text stays as it is. Rows
     equal in id and text are one document and change nothing in each other.
+
+    Texts without deletions are passed on where they are read; only the others are shuffled to their deletions.
     """
-    columns = docs.columns
-    cut = tables.write(repeated_lines(docs, tables, min_words)).select(F.col("node").alias("_node"), F.col("places").alias("_places"))
-    joined = docs.withColumn("_node", _node(F.col("doc_id"), F.col("text"))).join(cut, "_node", "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.col("_places"), i)), "\n")
-    return joined.withColumn(
-        "text", F.when(F.col("_places").isNull(), F.col("text")).when(F.trim(rest) == "", F.lit("")).otherwise(rest)
-    ).select(*columns, F.coalesce(F.size("_places"), F.lit(0)).alias("removed_lines"))
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    row = docs.select(F.struct(*columns).alias("row"), F.xxhash64(_node(F.col("doc_id"), F.col("text"))).alias("key"))
+    cut = tables.write(repeated_lines(docs, tables, min_words))
+    cut = cut.select("node", F.xxhash64("node").alias("key"), "places")
+    row = may_be_among(row, "key", cut)
+    joined = row.where("maybe").withColumn("node", _node(F.col("row.doc_id"), F.col("row.text"))).join(cut.drop("key"), "node", "left")
+    rest = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains(F.col("places"), i)), "\n")
+    text = F.when(F.col("places").isNull(), F.col("row.text")).when(F.trim(rest) == "", F.lit("")).otherwise(rest)
+    changed = joined.select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
+        F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"),
+    )
+    return row.where("not maybe").select(*[F.col("row")[c].alias(c) for c in columns], F.lit(0).alias("removed_lines")).unionByName(changed)
