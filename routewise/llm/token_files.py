@@ -31,48 +31,94 @@ from routewise.llm.perfect_hash import PerfectHash
 from routewise.llm.shared import SharedTables, worker_object
 from routewise.llm.wordhash import mix
 
-#: White space followed by other characters. Between two such pieces the byte-level
-#: pre-tokenizer always splits, so pieces can be encoded one by one.
+#: The byte-level pre-tokenizer always splits before white space that follows other characters, and
+#: after a run of letters, so what lies between can be encoded one by one.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Characters that are white space, or nearly, besides the blank and the newline.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+#: Letters that no further letter can follow: beyond ASCII, what counts as one is left to the tokenizer.
+_LETTERS = re.compile(r"[A-Za-z]++(?![^\x00-\x7F])")
+#: White space besides the blank and the newline, and any that stands together.
+_OTHER_SPACE, _WIDE_SPACE = re.compile(r"[^\S \n]"), ("  ", " \n", "\n ", "\n\n")
+#: Marks a piece that has no blank before it.
+_BARE = "\r"
 _CACHE_PIECES, _TEXTS_AT_ONCE = 400_000, 128
 
 MANIFEST = "shard string, first_id long, n_docs long, n_tokens long, width int"
 ENCODED = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def _pieces(text: str) -> list[str]:
+    """The pieces of a text without other white space, named without the blank that most begin with.
+
+    A name that begins with a newline is the piece itself, and one that begins with ``_BARE`` is it without the mark.
+    """
+    if any(space in text for space in _WIDE_SPACE):
+        found = _PIECE.findall(text)
+        return [p if p[0] == "\n" else p[1:] if p[0] == " " and p[1:2] != "\n" else _BARE + p for p in found]
+    names = text.replace("\n", " \n").split(" ")
+    names[0] = _BARE + names[0]
+    return names
+
+
 class PieceEncoder:
-    """Encode whole texts with a tokenizer file, looking pieces up that were met before."""
+    """Encode whole texts with a tokenizer file, looking pieces up that were met before.
+
+    New pieces are taken apart once more, into letters and what follows them, so a word is encoded once
+    whatever marks it is met with.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        self._after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a blank
         # Two generations: once the newer one is full it becomes the older, which goes.
-        self._newer: dict[str, bytes] = {}
+        self._newer: dict[str, bytes] = {_BARE: b""}
         self._older: dict[str, bytes] = {}
 
-    def _encode_new(self, pieces: list[str]) -> None:
-        coded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids, size = np.array(coded.ids, self.dtype).tobytes(), self.dtype.itemsize
-        ends = np.cumsum(np.bincount(np.array(coded.word_ids), minlength=len(pieces))) * size
-        self._newer.update(zip(pieces, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+    def _keep(self, names: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        packed, ends = ids.astype(self.dtype).tobytes(), (ends * self.dtype.itemsize).tolist()
+        self._newer.update(zip(names, map(packed.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+
+    def _unknown(self, names: set[str]) -> list[str]:
+        """Names that no generation holds; those of the older one move to the newer."""
+        names = names.difference(self._newer)
+        known = {n: self._older[n] for n in names if n in self._older}
+        self._newer.update(known)
+        return [n for n in names if n not in known]
+
+    def _learn(self, names: set[str]) -> None:
+        words, others, joined = set(), set(), []
+        for name in self._unknown(names):
+            if found := _LETTERS.match(name):
+                word, rest = found[0], _BARE + name[found.end() :]
+                words.add(word)
+                if rest != _BARE:
+                    others.add(rest)
+                    joined.append((name, word, rest))
+            else:
+                (others if name[:1] in ("", "\n", _BARE) else words).add(name)
+        if words := self._unknown(words):
+            # Every word begins with the one token that holds its blank, which tells the words apart.
+            coded = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
+            ids = np.array(coded.ids)
+            self._keep(words, ids, np.append(np.flatnonzero(self._after_blank[ids])[1:], len(ids)))
+        if others := self._unknown(others):
+            pieces = [n[1:] if n[:1] == _BARE else n if n[:1] == "\n" else " " + n for n in others]
+            coded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            self._keep(others, np.array(coded.ids), np.cumsum(np.bincount(np.array(coded.word_ids), minlength=len(pieces))))
+        self._newer.update((name, self._newer[word] + self._newer[rest]) for name, word, rest in joined)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers."""
         odd = {i for i, text in enumerate(texts) if _OTHER_SPACE.search(text)}
-        parts = [[] if i in odd else _PIECE.findall(text) for i, text in enumerate(texts)]
-        pieces = set().union(*parts)
+        parts = [[] if i in odd else _pieces(text) for i, text in enumerate(texts)]
         if len(self._newer) > _CACHE_PIECES:
-            self._newer, self._older = {}, self._newer
-        new = pieces.difference(self._newer)
-        known = new.intersection(self._older)
-        self._newer.update((p, self._older[p]) for p in known)
-        if len(known) < len(new):
-            self._encode_new(list(new - known))
+            self._newer, self._older = {_BARE: b""}, self._newer
+        self._learn(set().union(*parts))
         coded = [b"".join(map(self._newer.__getitem__, part)) for part in parts]
         for i in odd:
             coded[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, self.dtype).tobytes()
@@ -162,6 +208,16 @@ class Shard:
         self._ids.seek(offset * self.width)
         return np.frombuffer(self._ids.read(length * self.width), f"<u{self.width}")
 
+    def read_all(self, offsets: np.ndarray, lengths: np.ndarray, at_once: int = 1 << 22) -> Iterator[np.ndarray]:
+        """The ids of many documents that follow each other, in blocks of about ``at_once`` tokens."""
+        ends = offsets + lengths
+        i = 0
+        while i < len(offsets):
+            j = max(int(np.searchsorted(ends, offsets[i] + at_once, side="right")), i + 1)
+            block = self.read(int(offsets[i]), int(ends[j - 1] - offsets[i]))
+            yield from (block[a:b] for a, b in zip(offsets[i:j] - offsets[i], ends[i:j] - offsets[i], strict=True))
+            i = j
+
     def get(self, doc_id: int) -> np.ndarray | None:
         """The token ids of one document, or None if the shard has no such id."""
         offsets, lengths = self.find(document_keys(np.array([doc_id]), np.array([False])))
@@ -227,10 +283,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 offsets, lengths = shard.find(document_keys(shard.doc_ids, shard.missing))
                 if (lengths < 0).any():
                     raise ValueError(f"index and ids of shard {row['shard']} disagree")
-                sums = [
-                    zlib.crc32(shard.read(int(o), int(n)).astype("<u4").tobytes())
-                    for o, n in zip(offsets, lengths, strict=True)
-                ]
+                sums = [zlib.crc32(ids.astype("<u4").tobytes()) for ids in shard.read_all(offsets, lengths)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(shard.doc_ids, mask=shard.missing), pa.array(offsets + row["start"]),
