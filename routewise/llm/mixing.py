@@ -14,6 +14,7 @@ these sums, and nothing per document is kept between rounds.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from routewise.llm.shared import SharedTables, number_table
 
+log = logging.getLogger(__name__)
+
 #: A word counts if its share of documents differs by so many standard errors, and by this
 #: factor. Many common words, a little more frequent in one domain, would else outvote the few that tell.
 MIN_SIGNIFICANCE, MIN_LIFT = 7.5, 24.0
@@ -143,14 +146,14 @@ def _rates(steps: list[list[float]]) -> Column:
 
 def fit_rates(
     documents: DataFrame, model: DomainModel, targets: dict[str, float], tables: SharedTables,
-    total_tokens: float | None = None, rounds: int = 60, tolerance: float = 0.002,
+    total_tokens: float | None = None, tolerance: float = 0.002,
 ) -> Column:
     """Rates for ``documents`` (tokens, posteriors) whose expected domain totals match the targets.
 
     ``targets`` are shares, scaled to one; a domain without a target gets none.
     ``total_tokens`` defaults to the tokens there are. Stops once every domain is within
-    ``tolerance`` of the total, or after ``rounds``: targets that no rates reach, such as for
-    a domain without documents, are met as closely as squares measure.
+    ``tolerance`` of the total, or once a step takes less than a hundredth off the sum of squared gaps: targets
+    that no rates reach, such as for a domain without documents, are met as closely as that. The gaps left are logged.
     """
     width = len(model.domains)
     wanted = [max(targets.get(d, 0.0), 0.0) for d in model.domains]
@@ -160,6 +163,7 @@ def fit_rates(
     kinds = tables.write(documents.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")).coalesce(8))
     steps: list[list[float]] = []
     natural: list[float] = []
+    squares = float("inf")
     while True:
         expected = kinds.select(F.col("tokens").alias("t"), "posteriors", _rates(steps).alias("rate")).agg(
             F.sum("t"), *[F.sum(F.col("t") * F.col("rate") * F.get("posteriors", F.lit(d))) for d in range(width)]
@@ -170,7 +174,9 @@ def fit_rates(
         natural = natural or now
         budget = (total_tokens or expected[0]) / expected[0]
         gap = [n - budget * w / scale for n, w in zip(now, wanted, strict=True)]
-        if max(map(abs, gap)) <= tolerance or len(steps) == rounds:
+        before, squares = squares, sum(g * g for g in gap)
+        if max(map(abs, gap)) <= tolerance or squares > 0.99 * before:
+            log.info("domain mix after %d steps: %s", len(steps), {d: round(g, 4) for d, g in zip(model.domains, gap, strict=True)})
             return _rates(steps)
         # In units of the domains' own sizes the largest curvature is 1, so a full step converges.
         steps.append([g / n if n > 0 else 0.0 for g, n in zip(gap, natural, strict=True)])
@@ -198,6 +204,6 @@ def mix_documents(
 
 def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents of the mix with their columns, each as often as ``copies`` says."""
-    copies = mixed.where("copies > 0").select(F.col("row_key").alias("_row_key"), F.col("copies").alias("_copies")).distinct()
-    joined = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(copies, "_row_key")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mixed.where("copies > 0").select("row_key", "copies").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key")).join(copies, "row_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[F.col("row")[c].alias(c) for c in docs.columns])

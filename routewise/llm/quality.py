@@ -148,20 +148,23 @@ def judge_documents(docs: DataFrame, tables: SharedTables, host: str = "source",
     lines = tables.write(
         text_lines(docs, host).groupBy("row_key", "doc_id", "host", "line").agg(F.sum("words").alias("words"))
     )
-    hosts = statistics.groupBy("host").agg(F.count("*").alias("host_documents"))
+    copies = statistics.groupBy("row_key", "host").agg(F.count("*").alias("copies"))  # a repeated row counts once
+    hosts = copies.groupBy("host").agg(F.count("*").alias("host_documents"))
     frequent = frequent_lines(lines, hosts, limits)
     removed = (
         lines.join(frequent, ["host", "line"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("row_key")
-        .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
+        .groupBy("row_key", "host")
+        .agg(F.sum("words").alias("words"), F.collect_list("line").alias("removed_lines"))
+        .join(copies, ["row_key", "host"])
+        .select("row_key", "host", F.expr("words div copies").alias("removed_words"), "removed_lines")
     )
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     depleted = F.col("n_words") - F.col("removed_words") < F.lit(limits.min_words_left) * F.col("n_words")
     return (
-        statistics.join(removed, "row_key", "left")
+        statistics.join(removed, ["row_key", "host"], "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & ~depleted)
@@ -170,9 +173,8 @@ def judge_documents(docs: DataFrame, tables: SharedTables, host: str = "source",
 
 def clean_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The kept documents with their columns, frequent lines taken out of ``text``."""
-    kept = verdicts.where("kept").select(F.col("row_key").alias("_row_key"), F.col("removed_lines").alias("_removed")).distinct()
-    joined = docs.withColumn("_row_key", _row_key(F.col("doc_id"), F.col("text"))).join(kept, "_row_key")
-    cleaned = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_removed"), line_key(line))), "\n"
-    )
-    return joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cleaned)).select(*docs.columns)
+    kept = verdicts.where("kept").select("row_key", "removed_lines").dropDuplicates(["row_key"])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
+    lines = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains(F.col("removed_lines"), line_key(line)))
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    return rows.join(kept, "row_key").select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

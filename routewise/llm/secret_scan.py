@@ -115,23 +115,51 @@ def randomness(text: Column, ratio: list[float]) -> Column:
     return F.when(F.length(text) > 1, total / (F.length(text) - 1))
 
 
-def labelled_samples(docs: DataFrame, text: str = "text", per_class: int = 20_000) -> DataFrame:
-    """Labelled strings drawn from the documents: values of known secrets, and long ordinary words.
+#: What keys are written with: characters that replace those of base64 (plus, slash, capitals or small letters).
+KEY_ALPHABETS = ("", "base64url", "letters and digits", "capitals and digits", "small letters and digits", "hexadecimal")
+#: What joins words in identifiers and paths, and what rules between paragraphs are made of.
+JOINTS, RULE_MARKS = ("_", "-", "/", "=", "+", ""), ("-", "=", "_", "+", "/", "-=", "=-")
 
-    At most ``per_class`` strings a class, those with the smallest hashes.
+
+def labelled_samples(docs: DataFrame, text: str = "text", documents: int = 4000) -> DataFrame:
+    """Labelled strings: keys made up in several alphabets, and what people write with the same characters.
+
+    The ordinary ones are identifiers, paths with dates and file names made of neighbouring words of a text,
+    and rules of repeated marks. They come from the ``documents`` texts with the smallest hashes of their ids, the
+    keys are digests of these ids, so a rerun draws the same samples.
     """
-    known = F.concat(*[F.regexp_extract_all(F.col(text), F.lit(f"({p})"), F.lit(1)) for p, _ in KINDS.values()])
-    value = F.regexp_extract(F.col("value"), "([A-Za-z0-9+/_.-]{8,})[=\"']*$", 1)
-    secrets = docs.select(F.explode(known).alias("value")).select(value.alias("text"), F.lit(True).alias("is_random"))
-    words = docs.select(
-        F.explode(F.regexp_extract_all(F.col(text), F.lit("(?<![A-Za-z0-9+/_=-])([A-Za-z_]{12,})(?![A-Za-z0-9+/_=-])"), F.lit(1))).alias("text"),
+    drawn = docs.select("doc_id", F.coalesce(F.col(text), F.lit("")).alias("body"), F.xxhash64("doc_id").alias("draw"))
+    drawn = drawn.orderBy("draw", F.xxhash64("body")).limit(documents)
+    key = F.base64(F.unhex(F.sha2(F.concat_ws(":", "draw", "kind"), 256)))
+    plain = F.regexp_replace(key, "[+/=]", "")
+    keys = drawn.select("draw", F.explode(F.sequence(F.lit(0), F.lit(len(KEY_ALPHABETS) - 1))).alias("kind")).select(
+        F.when(F.col("kind") == 0, key)
+        .when(F.col("kind") == 1, F.translate(key, "+/=", "-_"))
+        .when(F.col("kind") == 2, plain)
+        .when(F.col("kind") == 3, F.upper(plain))
+        .when(F.col("kind") == 4, F.lower(plain))
+        .otherwise(F.sha2(F.col("draw").cast("string"), 256))
+        .alias("text"),
+        F.lit(True).alias("is_random"),
+    )
+    phrase = F.explode(F.regexp_extract_all("body", F.lit("([A-Za-z]+(?: [A-Za-z]+){2,5})"), F.lit(1)))
+    phrases = drawn.select("draw", phrase.alias("phrase")).withColumn("way", F.pmod(F.xxhash64("phrase"), F.lit(1 << 20)))
+    joined = F.coalesce(*[
+        F.when(F.col("way") % len(JOINTS) == i, F.replace(F.initcap("phrase") if not j else F.col("phrase"), F.lit(" "), F.lit(j)))
+        for i, j in enumerate(JOINTS)
+    ])
+    number = (F.col("way") % 97).cast("string")
+    date = F.concat(F.lit("20"), F.lpad(F.col("way") % 30, 2, "0"), F.lit("/"), F.lpad(F.col("way") % 12 + 1, 2, "0"), F.lit("/"))
+    shape = F.floor(F.col("way") / 64) % 5
+    names = phrases.select(
+        F.when(shape == 0, F.concat(date, joined)).when(shape == 1, F.concat(joined, F.lit("-"), number))
+        .when(shape == 2, F.upper(joined)).otherwise(joined).alias("text"),
         F.lit(False).alias("is_random"),
     )
-
-    def bounded(rows: DataFrame) -> DataFrame:
-        return rows.where("text <> ''").distinct().orderBy(F.xxhash64("text"), "text").limit(per_class)
-
-    return bounded(secrets).union(bounded(words))
+    rules = drawn.select(F.explode(F.lit(list(RULE_MARKS))).alias("mark")).select(
+        F.repeat("mark", F.lit(30)).alias("text"), F.lit(False).alias("is_random")
+    )
+    return keys.unionByName(names).unionByName(rules)
 
 
 def _joined(spans: Column) -> Column:

@@ -100,7 +100,7 @@ class PieceEncoder:
                     others.add(rest)
                     joined.append((name, word, rest))
             else:
-                (others if name[:1] in ("", "\n", _BARE) else words).add(name)
+                (others if name[:1] in ("", " ", "\n", _BARE) else words).add(name)
         if words := self._unknown(words):
             # Every word begins with the one token that holds its blank, which tells the words apart.
             coded = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
