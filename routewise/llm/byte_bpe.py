@@ -103,6 +103,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary: a few megabytes at most
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # workers are reused, with what earlier tasks left behind
         codec = _codec(shared.value)
         for batch in batches:
             for part in _parts(batch):
@@ -119,6 +120,7 @@ def decode_tokens(tokens: DataFrame, ranks: bytes) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # workers are reused, with what earlier tasks left behind
         codec = _codec(shared.value)
         for batch in batches:
             for part in _parts(batch):
