@@ -292,3 +292,18 @@ SELECT pick_up, drop_off, rank, min(month) AS first_month, max(month) AS last_mo
        max(month) = (SELECT max(month) FROM ranked) AS open
 FROM runs GROUP BY pick_up, drop_off, rank, run"""
 )
+
+NEXT_FARE_WAIT = (
+    _WITH_STAGED
+    + """, t AS (SELECT pick_up, drop_off, pickup_ts AS a, dropoff_ts AS b FROM staged WHERE dropoff_ts > pickup_ts),
+fares AS (SELECT DISTINCT pick_up AS zone, a AS fare FROM t),
+waits AS (SELECT t.drop_off AS zone, CAST(hour(t.b) AS INTEGER) AS hour,
+                 CAST(trunc(epoch_us(f.fare - t.b) / 1e6) AS BIGINT) AS wait
+          FROM t ASOF LEFT JOIN fares f ON t.drop_off = f.zone AND t.b <= f.fare),
+placed AS (SELECT *, count(wait) OVER (PARTITION BY zone, hour) AS n,
+                  row_number() OVER (PARTITION BY zone, hour ORDER BY wait NULLS LAST) AS place FROM waits)
+SELECT zone, hour, count(*) AS dropoffs, count(*) FILTER (WHERE wait IS NULL) AS no_fare,
+       max(wait) FILTER (WHERE place = (n + 1) // 2) AS median_wait_s,
+       max(wait) FILTER (WHERE place = (9 * n + 9) // 10) AS p90_wait_s
+FROM placed GROUP BY zone, hour"""
+)

@@ -23,7 +23,7 @@ broadcast; trip rows are never shuffled for staging.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.errors import RejectedRowsError
@@ -65,13 +65,14 @@ def summary_measures(columns: list[str]) -> list:
     return aggs
 
 
-def trip_summary(trips: DataFrame, batch_col: str) -> DataFrame:
-    """Trips aggregated, map-side first, to batch, pick-up month and both zone ids."""
+def trip_summary(trips: DataFrame, batch_col: str, *grain: Column) -> DataFrame:
+    """Trips aggregated, map-side first, to batch, pick-up month, both zone ids and ``grain``."""
     return trips.groupBy(
         F.col(batch_col).alias("batch"),
         month_start(F.col(PICKUP)).alias("pickup_month"),
         F.col("PULocationID").alias("pu_id"),
         F.col("DOLocationID").alias("do_id"),
+        *grain,
     ).agg(*summary_measures(trips.columns))
 
 
@@ -234,7 +235,7 @@ class Staging:
         passengers = F.coalesce(F.col("pc_int_sum"), F.lit(0)) + (F.col("trips") - F.col("pc_known")) * F.col(
             "fill_value"
         )
-        extra = [c for c in ("dist_max", "dist_min", "tip_sum", "tip_n") if c in s.columns]
+        extra = [c for c in ("pickup_day", "dist_max", "dist_min", "tip_sum", "tip_n") if c in s.columns]
         return s.select(
             "batch",
             "month",

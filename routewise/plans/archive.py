@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.functions.cleaning import null_if_nan
+from routewise.operators.redelivery import distinct_trips, redeliveries
 from routewise.session import scratch_location
 from routewise.sources.landing import ARCHIVE_COLUMNS, LandedBatches
 from routewise.sources.tables import landing_lines, trip_records
@@ -46,3 +47,10 @@ def archive_trips(trips: DataFrame, lines: DataFrame, target: str) -> DataFrame:
 def build_trip_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all deliveries of ``folder`` in a new table."""
     return archive_trips(trip_records(spark, folder), landing_lines(spark, folder), scratch_location(spark, "trip_archive"))
+
+
+def find_redelivered_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the trips of ``folder`` that were delivered before; a new table holds every trip once."""
+    target = scratch_location(spark, "distinct_trips")
+    distinct_trips(build_trip_archive(spark, folder)).write.parquet(target)
+    return redeliveries(spark.read.parquet(target))

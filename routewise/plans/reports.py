@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from routewise.operators import approx as A
 from routewise.operators import reports as R
 from routewise.functions.cleaning import null_if_nan, truncate_to_int
+from routewise.operators.drift import delivery_drift as drift_of
+from routewise.operators.fares import next_fare_waits
 from routewise.operators.flow import zone_flow_rank as flow_rank
 from routewise.operators.forecast import route_demand_forecast as demand_forecast
 from routewise.operators.imputation import predict_passengers, train_passenger_model
@@ -232,6 +234,17 @@ def implausible_trips(spark: SparkSession, folder: str) -> DataFrame:
     return find_implausible(trips.drop("passenger_count").withColumn("duration_s", seconds))
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file and column, how far its values moved from those of the file before."""
+    return drift_of(trip_records(spark, folder))
+
+
+def next_fare_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination and hour of day, how long drivers wait there for the next pick-up."""
+    times = "lpep_pickup_datetime", "lpep_dropoff_datetime"
+    return next_fare_waits(trip_staging(spark, folder).rows(*times), *times)
+
+
 def rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery the staging rules reject, with the reasons and the bad zone ids found."""
     st = trip_staging(spark, folder)

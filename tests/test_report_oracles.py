@@ -42,6 +42,7 @@ CASES = [
     (P.monthly_summary, S.MONTHLY_SUMMARY),
     (P.busiest_moment_daily, S.BUSIEST_MOMENT_DAILY),
     (P.route_rank_periods, S.ROUTE_RANK_PERIODS),
+    (P.next_fare_wait, S.NEXT_FARE_WAIT),
 ]
 
 
