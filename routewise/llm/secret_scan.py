@@ -37,7 +37,9 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 _OPEN, _CLOSE, _OTHER = "\x01", "\x02", "\x03"
 _CODES = 128
 _SPANS = "array<struct<start:int,place:int,kind:string,stop:int,value:string>>"
-_STATE = f"struct<at:int,found:{_SPANS}>"
+#: Appending copies a list, so spans are gathered in blocks of this size.
+_BLOCK = 128
+_STATE = f"struct<at:int,blocks:array<{_SPANS}>,block:{_SPANS}>"
 
 
 def find_spans(text: Column, pattern: str, kind: str, also: str = ".") -> Column:
@@ -54,16 +56,22 @@ def find_spans(text: Column, pattern: str, kind: str, also: str = ".") -> Column
 
     def step(state: Column, piece: Column) -> Column:
         value, start = F.substring_index(piece, _CLOSE, 1), state["at"]
-        span = F.struct(
+        span = F.array(F.struct(
             start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"),
             (start + F.length(value)).alias("stop"), value.alias("value"),
+        ))
+        full = F.size(state["block"]) >= _BLOCK
+        before_first = F.struct(F.length(piece).alias("at"), state["blocks"].alias("blocks"), state["block"].alias("block"))
+        after = F.struct(
+            (start + F.length(piece) - 1).alias("at"),
+            F.when(full, F.concat(state["blocks"], F.array(state["block"]))).otherwise(state["blocks"]).alias("blocks"),
+            F.when(full, span).otherwise(F.concat(state["block"], span)).alias("block"),
         )
-        before_first = F.struct(F.length(piece).alias("at"), state["found"].alias("found"))
-        after = F.struct((start + F.length(piece) - 1).alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
-        return F.when(start < 0, before_first).otherwise(after).cast(_STATE)
+        return F.when(start < 0, before_first).otherwise(after)  # a cast would copy all blocks
 
-    none = F.struct(F.lit(-1).alias("at"), F.array().alias("found")).cast(_STATE)
-    return F.filter(F.aggregate(pieces, none, step)["found"], lambda s: s["value"].rlike(also))
+    none = F.struct(F.lit(-1).alias("at"), F.array().alias("blocks"), F.array().alias("block")).cast(_STATE)
+    found = F.aggregate(pieces, none, step, lambda s: F.flatten(F.concat(s["blocks"], F.array(s["block"]))))
+    return F.filter(found, lambda s: s["value"].rlike(also))
 
 
 def _pairs(text: Column) -> Column:
@@ -181,9 +189,11 @@ def scan_secrets(docs: DataFrame, ratio: list[float], text: str = "text", margin
         find_spans(body, CANDIDATE, RANDOM).alias(RANDOM),
     )
     known = F.concat(*[F.col(kind) for kind in KINDS])
+    # Access keys and digests lie within one candidate, so its value tells whether it holds one.
     free = F.filter(
         F.col(RANDOM),
-        lambda s: ~F.exists(F.col("known"), lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))
+        lambda s: ~s["value"].rlike("AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
+        & ~F.exists(F.col("assign"), lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))
         & (randomness(s["value"], ratio) > margin),
     )
     return (
