@@ -11,6 +11,9 @@ share theirs, so a text shrinks to one row for each run of strings with one anch
    strings of one anchor are sorted as suffixes: multikey quicksort on eight bytes at a time
    to a depth of 16, then blind tries for the groups with longer common prefixes.
 
+Runs are shuffled in blocks, one for each batch and range of anchors, whose columns hold bytes of
+equal significance: those hardly vary and take little room on disk. Texts are shuffled compressed.
+
 Whatever one batch of rows can settle is settled there, so a passage or an anchor that very many
 documents share sends few rows of each batch to the task that compares it. Anchors with very
 many different neighbourhoods are split: each of their strings is then compared on its own.
@@ -18,7 +21,7 @@ many different neighbourhoods are split: each of their strings is then compared
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routewise.llm.shared import SharedTables
 from routewise.llm.wordhash import mix
@@ -45,7 +49,18 @@ CROWD, WIDE = 32, 4096
 #: How a run stands: not compared yet (``CROWDED``: others of its batch skipped that), held by a smaller document, or to compare by bytes.
 NEW, CROWDED, REPEATED, OPEN = range(4)
 
-_RUN = "doc long, text_hash long, first long, count long, anchor long, content long, state int"
+#: Bits of an anchor's hash that are kept. Two anchors that agree in them only cause a comparison by bytes.
+ANCHOR_BITS = 40
+#: Bytes of text for each range of anchors, and the least number of ranges.
+RANGE_BYTES, LEAST_RANGES = 1 << 22, 1 << 10
+#: Bytes of text that a task holds at once.
+PORTION = 1 << 23
+
+#: The columns of a block of runs: how many bytes of a value lie in each, from the lowest on.
+_BLOCK = {"doc": (1, 1, 1, 5), "text_hash": (8,), "first": (1, 1, 6), "count": (1, 7), "anchor": (4, 1), "content": (8,), "state": (1,)}
+_BLOCK_COLUMNS = [f"{name}_{i}" for name, widths in _BLOCK.items() for i in range(len(widths))]
+_BLOCKS = ", ".join(["range long", *[f"{name} binary" for name in _BLOCK_COLUMNS]])
+_RUN = "doc long, text_hash long, first long, count long, anchor long, state int"
 _SPAN = "doc long, text_hash long, first long, count long"
 _STRING = "doc long, text_hash long, first long, count long, anchor long, bytes binary"
 
@@ -223,16 +238,56 @@ def _batch(schema: str, columns: dict[str, object]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) for n, k in fields], names=[n for n, _ in fields])
 
 
-def _find_runs(length: int, crowd: int):
+def pack_runs(runs: dict[str, np.ndarray], ranges: int) -> pa.RecordBatch:
+    """One block of runs for each range of anchors; settled runs go to any range."""
+    with np.errstate(over="ignore"):
+        anywhere = mix((runs["doc"] + runs["first"]).astype(np.uint64)) % np.uint64(ranges)
+    place = np.where(runs["state"] < REPEATED, runs["anchor"] % ranges, anywhere.astype(np.int64))
+    order = np.argsort(place, kind="stable")
+    begin = np.flatnonzero(starts_of(place[order]))
+    bounds = np.append(begin, len(order))
+    columns = [pa.array(place[order][begin])]
+    for name, widths in _BLOCK.items():
+        octets = runs[name][order].astype("<i8").view(np.uint8).reshape(-1, 8)
+        for low, width in zip(np.cumsum((0, *widths)), widths, strict=False):
+            part = np.ascontiguousarray(octets[:, low : low + width])
+            offsets = pa.py_buffer((bounds * width).astype(np.int32))
+            columns.append(pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, offsets, pa.py_buffer(part)]))
+    return pa.RecordBatch.from_arrays(columns, names=["range", *_BLOCK_COLUMNS])
+
+
+def unpack_runs(blocks: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The runs of all blocks, as :func:`pack_runs` took them."""
+    runs = {}
+    for name, widths in _BLOCK.items():
+        parts = [raw_bytes(blocks.column(f"{name}_{i}"))[0].reshape(-1, width) for i, width in enumerate(widths)]
+        octets = np.zeros((len(parts[0]), 8), np.uint8)
+        octets[:, : sum(widths)] = np.concatenate(parts, axis=1)
+        runs[name] = octets.view("<i8").ravel()
+    return runs
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """Cut batches into ones of about ``size`` bytes of text, counted by ``n_bytes``."""
+    pa.default_memory_pool().release_unused()  # workers are reused, with what earlier tasks left behind
+    for batch in batches:
+        reach = np.cumsum(batch.column("n_bytes").to_numpy()) // size
+        begin = np.flatnonzero(starts_of(reach))
+        for start, end in zip(begin, [*begin[1:], batch.num_rows], strict=False):
+            yield batch.slice(start, end - start)
+
+
+def _find_runs(length: int, crowd: int, ranges: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = raw_bytes(batch.column("text"))
             first, count, anchor, content = anchor_runs(data, offsets[1:], length)
             text = np.searchsorted(offsets[1:], first, side="right")
             runs = {n: v[text] for n, v in _columns(batch, ("doc", "text_hash")).items()}
-            runs |= {"first": first - offsets[text], "count": count, "anchor": anchor.view(np.int64), "content": content.view(np.int64)}
+            anchor = (anchor >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+            runs |= {"first": first - offsets[text], "count": count, "anchor": anchor, "content": content.view(np.int64)}
             if len(first):
-                yield _batch(_RUN, runs | {"state": settle(runs | {"state": np.zeros(len(first), np.int32)}, crowd)})
+                yield pack_runs(runs | {"state": settle(runs | {"state": np.zeros(len(first), np.int32)}, crowd)}, ranges)
 
     return find
 
@@ -253,23 +308,42 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1 << 1
         yield pa.concat_batches(held)
 
 
-def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "anchor"):
-        runs = _columns(batch, ("doc", "anchor", "content", "state"))
-        state = runs["state"].copy()
-        left = state <= CROWDED
-        if left.any():
-            state[left] = settle({n: v[left] for n, v in runs.items()})
-        batch = batch.set_column(batch.schema.get_field_index("state"), "state", pa.array(state, pa.int32()))
-        yield batch.filter(pa.array(state >= REPEATED))
+def _compare_runs(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()
+    for blocks in whole_groups(batches, "range", 1):
+        # Whole ranges again, about ``rows`` runs at a time.
+        held = np.cumsum(pc.binary_length(blocks.column("state_0")).to_numpy())
+        begin = np.flatnonzero(starts_of(blocks.column("range").to_numpy()))
+        begin = begin[starts_of((held[begin] - held[0]) // rows)]
+        for start, end in zip(begin, [*begin[1:], blocks.num_rows], strict=True):
+            runs = unpack_runs(blocks.slice(start, end - start))
+            left = runs["state"] <= CROWDED
+            if left.any():
+                runs["state"][left] = settle({n: runs[n][left] for n in ("doc", "anchor", "content", "state")})
+            runs["anchor"][runs["state"] == REPEATED] = 0  # not needed any more
+            found = runs["state"] >= REPEATED
+            yield _batch(_RUN, {n: v[found] for n, v in runs.items()})
+
+
+@F.pandas_udf(T.BinaryType())
+def _compressed(text: pd.Series) -> pd.Series:
+    codec = pa.Codec("zstd", 1)
+    return text.map(lambda whole: codec.compress(whole, asbytes=True))
+
+
+def _restored(texts: Iterable[bytes], sizes: Iterable[int]) -> Iterator[bytes]:
+    codec = pa.Codec("zstd")
+    return (codec.decompress(text, int(size), asbytes=True) if size else b"" for text, size in zip(texts, sizes, strict=True))
 
 
 def _cut_strings(length: int):
     """The bytes of each run to compare; a wide anchor's strings one by one, under a hash of their own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = raw_bytes(batch.column("text"))
+        for batch in portions(batches):
+            sizes = batch.column("n_bytes").to_numpy()
+            data = np.frombuffer(b"".join(_restored(batch.column("text").to_pylist(), sizes)), np.uint8)
+            offsets = np.append(0, np.cumsum(sizes))
             runs = batch.column("runs")
             text = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
             first, count, anchor, wide = (runs.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
@@ -327,14 +401,14 @@ def _compare_strings(length: int):
 
 
 def _without_spans(length: int):
-    """Cut spans of repeated strings out of a text; null texts have none and stay null."""
+    """Cut spans of repeated strings out of a compressed text; without spans it is kept whole."""
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def without(text: pd.Series, first: pd.Series, count: pd.Series) -> pd.DataFrame:
+    def without(text: pd.Series, size: pd.Series, first: pd.Series, count: pd.Series) -> pd.DataFrame:
         rows = []
-        for whole, begin, strings in zip(text, first, count, strict=True):
-            if whole is None:
-                rows.append((None, None, None))
+        for whole, begin, strings in zip(_restored(text, size), first, count, strict=True):
+            if begin is None:
+                rows.append((whole, 0, 0))
                 continue
             order = np.argsort(begin, kind="stable")
             begin = np.asarray(begin)[order]
@@ -348,18 +422,20 @@ def _without_spans(length: int):
     return without
 
 
-def repeated_spans(docs: DataFrame, tables: SharedTables, length: int, crowd: int, wide: int) -> DataFrame:
-    """Runs of repeated strings: (doc, text_hash, first, count). ``docs`` holds doc, text_hash and text."""
-    runs = docs.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length, crowd), _RUN)
-    task = F.when(F.col("state") < REPEATED, F.col("anchor")).otherwise(F.xxhash64("doc", "first"))
-    runs = tables.write(runs.repartition(task).sortWithinPartitions("anchor").mapInArrow(_compare_runs, _RUN))
+def repeated_spans(docs: DataFrame, tables: SharedTables, length: int, crowd: int, wide: int, ranges: int = LEAST_RANGES) -> DataFrame:
+    """Runs of repeated strings: (doc, text_hash, first, count). ``docs`` holds doc, text_hash, n_bytes and text."""
+    docs = docs.where(F.col("n_bytes") >= length)
+    blocks = docs.mapInArrow(_find_runs(length, crowd, ranges), _BLOCKS)
+    runs = tables.write(blocks.repartition("range").sortWithinPartitions("range").mapInArrow(_compare_runs, _RUN))
     open_runs = runs.where(F.col("state") == OPEN)
     split = open_runs.groupBy("anchor").count().where(F.col("count") > wide).select("anchor", F.lit(True).alias("wide"))
     place = F.struct("first", "count", "anchor", F.coalesce("wide", F.lit(False)).alias("wide"))
     places = open_runs.join(split, "anchor", "left").groupBy("doc", "text_hash").agg(F.collect_list(place).alias("runs"))
-    strings = docs.join(places, ["doc", "text_hash"]).mapInArrow(_cut_strings(length), _STRING)
+    strings = docs.withColumn("text", _compressed("text")).join(places, ["doc", "text_hash"]).mapInArrow(_cut_strings(length), _STRING)
     compared = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_strings(length), _SPAN)
-    return tables.write(runs.where(F.col("state") == REPEATED).select(*compared.columns).unionByName(compared))
+    spans = tables.write(runs.where(F.col("state") == REPEATED).select(*compared.columns).unionByName(compared))
+    tables.drop(runs)
+    return spans
 
 
 def dedup_passages(docs: DataFrame, tables: SharedTables, length: int = 50, crowd: int = CROWD, wide: int = WIDE) -> DataFrame:
@@ -372,20 +448,17 @@ def dedup_passages(docs: DataFrame, tables: SharedTables, length: int = 50, crow
     ``crowd`` and ``wide`` only steer how the work is dealt out.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "text")
-    texts = docs.groupBy("doc").agg(F.count_distinct(F.xxhash64("text")).alias("n")).where("n > 1")
+    texts = docs.groupBy("doc").agg(
+        F.count_distinct(F.xxhash64("text")).alias("n"), F.sum(F.octet_length("text").cast("long")).alias("n_bytes")
+    )
+    most, n_bytes = texts.agg(F.max("n"), F.sum("n_bytes")).first()
     # Only where ids repeat does a text need a name besides its id.
-    named = F.lit(0).cast("long") if texts.isEmpty() else F.xxhash64("text")
-    docs = docs.select("doc_id", "doc", named.alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    spans = repeated_spans(docs.select("doc", "text_hash", "text"), tables, length, crowd, wide)
+    named = F.xxhash64("text") if (most or 0) > 1 else F.lit(0).cast("long")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = docs.select("doc_id", "doc", named.alias("text_hash"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    ranges = max(LEAST_RANGES, (n_bytes or 0) // RANGE_BYTES)
+    spans = repeated_spans(docs.drop("doc_id"), tables, length, crowd, wide, ranges)
     spans = spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
-    joined = docs.join(spans, ["doc", "text_hash"], "left")
-    cut = _without_spans(length)(
-        F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans.first"), F.col("spans.count")
-    )
-    return joined.withColumn("cut", cut).select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("cut.n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("cut.kept", "text").alias("kept"),
-    )
+    joined = docs.withColumn("text", _compressed("text")).join(spans, ["doc", "text_hash"], "left")
+    cut = _without_spans(length)("text", "n_bytes", F.col("spans.first"), F.col("spans.count"))
+    return joined.withColumn("cut", cut).select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from routewise.llm.passage_dedup import anchor_runs, dedup_passages, order_strings
+from routewise.llm.passage_dedup import anchor_runs, dedup_passages, order_strings, pack_runs, unpack_runs
 from routewise.llm.shared import SharedTables
 
 LENGTH = 50
@@ -82,3 +84,25 @@ def test_equal_strings_have_equal_anchors(step):
     named = {}
     for p, a in at.items():
         assert named.setdefault(data[p : p + LENGTH].tobytes(), a) == a
+
+
+def test_packed_runs_take_little_room():
+    rng, n = np.random.default_rng(4), 200_000
+    runs = {
+        "doc": np.sort(rng.integers(0, 8000, n)) - 5, "text_hash": np.zeros(n, np.int64), "first": rng.integers(0, 4000, n),
+        "count": rng.integers(1, 36, n), "anchor": rng.integers(0, 1 << 40, n), "content": rng.integers(-(2**63), 2**63 - 1, n),
+        "state": rng.integers(0, 4, n),
+    }
+    blocks = pack_runs(runs, 500)
+    back = unpack_runs(blocks)
+    order = np.lexsort((runs["content"], runs["doc"])), np.lexsort((back["content"], back["doc"]))
+    assert all((runs[name][order[0]] == back[name][order[1]]).all() for name in runs)
+    octets = b"".join(value for column in blocks.columns[1:] for value in column.to_pylist())
+    assert len(pa.compress(octets, codec="lz4", asbytes=True)) < 20 * n  # seven whole numbers a run take 30 as rows
+
+
+def test_only_the_spans_stay_on_disk(spark):
+    docs = spark.createDataFrame([(i, "a made-up passage, long enough to count as repeated" + str(i)) for i in range(4)], "doc_id long, text string")
+    tables = SharedTables(spark, "t")
+    assert dedup_passages(docs, tables).where("n_removed > 0").count() == 3
+    assert len(list(Path(tables.root.removeprefix("file:")).iterdir())) == 1
