@@ -1,16 +1,23 @@
 """Changes in the delivered values from one file to the next.
 
-All columns are counted by value in one pass over the trips. Everything after it works on these counts.
+One pass over the trips counts texts and whole numbers by value, amounts and times by narrow slices. The slices bound
+the gap that can lie inside each of them. A second pass counts single values, only where a larger gap may hide.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Slices of a dollar, a mile or an hour: for times, ten seconds each.
+SLICES = 360
+#: Up to so many slices are sent to every task of the second pass; of more, their trips are shuffled.
+SENT_SLICES = 1_000_000
+
+
 def _value(field: T.StructField) -> tuple:
     """A value as text to compare for equality, or as a number to compare by order; the other one is null."""
     c, text, number = F.col(field.name), F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -34,12 +41,13 @@ def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFram
     """
     cells = [F.struct(F.lit(f.name).alias("column_name"), *_value(f)) for f in trips.schema if f.name != batch_col]
     key = ["source_file", "column_name"]
+    slice_of, none = F.floor(F.col("number") * SLICES), F.lit(0).cast("long")
+    values = trips.select(F.col(batch_col).alias("source_file"), F.inline(F.array(*cells))).withColumn("slice", slice_of)
     counts = (
-        trips.select(F.col(batch_col).alias("source_file"), F.inline(F.array(*cells)))
-        .groupBy(*key, "text", "number").agg(F.count(F.lit(1)).alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)  # distinct values, read for totals and for comparisons
+        values.groupBy(*key, "text", "slice").agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("low"), F.max("number").alias("high"))
+        .persist(StorageLevel.MEMORY_AND_DISK)  # read for totals and for comparisons
     )
-    is_known = F.col("text").isNotNull() | F.col("number").isNotNull()
+    is_known = F.col("text").isNotNull() | F.col("slice").isNotNull()
     totals = counts.groupBy(*key).agg(
         F.sum("n").alias("rows"), F.sum(F.when(is_known, F.col("n")).otherwise(0)).alias("known")
     )
@@ -50,35 +58,50 @@ def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFram
         F.col("source_file").alias("previous_file"), "column_name", F.col("rows").alias("previous_rows"), F.col("known").alias("previous_known")
     )
     pairs = totals.join(files, "source_file").join(before, ["previous_file", "column_name"])
+    comparable = pairs.where("known > 0 and previous_known > 0").select(*key, "previous_file", "known", "previous_known")
 
-    values, none = counts.where(is_known), F.lit(0).cast("long")
-    now = values.join(files, "source_file").select(*key, "text", "number", "n", none.alias("previous_n"))
-    then = values.withColumnRenamed("source_file", "previous_file").join(files, "previous_file").select(
-        *key, "text", "number", none.alias("n"), F.col("n").alias("previous_n")
-    )
-    both = now.unionByName(then).groupBy(*key, "text", "number").agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+    known = counts.where(is_known)
+    now = known.join(files.drop("previous_file"), "source_file").withColumn("previous_n", none)
+    then = known.withColumnRenamed("source_file", "previous_file").join(files, "previous_file").drop("previous_file")
+    then = then.withColumn("previous_n", F.col("n")).withColumn("n", none)
+    both = now.unionByName(then).groupBy(*key, "text", "slice").agg(
+        F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"), F.min("low").alias("low"), F.max("high").alias("high")
+    ).join(comparable, key)
+
+    def gap(n: Column, previous_n: Column) -> Column:
+        return n / F.col("known") - previous_n / F.col("previous_known")
+
+    n, previous_n = F.col("n"), F.col("previous_n")
+    changed = both.where("text is not null").groupBy(*key).agg((F.sum(F.abs(gap(n, previous_n))) / 2).alias("distance"))
 
-    # Cumulative counts run through slices of one unit (dollar, mile, hour), with the sums of earlier slices carried in.
-    ordered = both.where("number is not null").withColumn("slice", F.floor("number"))
-    earlier = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = ordered.groupBy(*key, "slice").agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n")).select(
-        *key, "slice",
-        F.coalesce(F.sum("n").over(earlier), none).alias("carried"),
-        F.coalesce(F.sum("previous_n").over(earlier), none).alias("previous_carried"),
+    # Cumulative counts at the end of each slice; inside it, each lies between its values at both ends.
+    so_far, whole = Window.partitionBy(*key).orderBy("slice"), Window.partitionBy(*key)
+    upto, previous_upto = F.col("upto"), F.col("previous_upto")
+    ends = (
+        both.where("slice is not null")
+        .withColumns({"upto": F.sum("n").over(so_far), "previous_upto": F.sum("previous_n").over(so_far)})
+        .withColumn("distance", F.max(F.abs(gap(upto, previous_upto))).over(whole))
+        .withColumn("bound", F.greatest(gap(upto, previous_upto - previous_n), -gap(upto - n, previous_upto)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    in_slice = Window.partitionBy(*key, "slice").orderBy("number")
-    running = ordered.select(
-        *key, "slice", F.sum("n").over(in_slice).alias("n"), F.sum("previous_n").over(in_slice).alias("previous_n")
-    ).join(slices, [*key, "slice"]).select(
-        *key, (F.col("n") + F.col("carried")).alias("n"), (F.col("previous_n") + F.col("previous_carried")).alias("previous_n")
+    # Where one file has no value, or both have but one, the gap is largest at an end.
+    unsure = ends.where("bound > distance and n > 0 and previous_n > 0 and low < high").select(
+        *key, "previous_file", "slice", "known", "previous_known",
+        (upto - n).alias("carried"), (previous_upto - previous_n).alias("previous_carried"),
     )
-
-    gap = F.abs(F.col("n") / F.col("known") - F.col("previous_n") / F.col("previous_known"))
-    comparable = pairs.where("known > 0 and previous_known > 0").select(*key, "known", "previous_known")
-    distances = (
-        both.where("text is not null").join(comparable, key).groupBy(*key).agg((F.sum(gap) / 2).alias("distance"))
-        .unionByName(running.join(comparable, key).groupBy(*key).agg(F.max(gap).alias("distance")))
+    places = unsure.select(F.col("source_file").alias("file"), *key, "slice", F.lit(1).alias("is_now")).unionByName(
+        unsure.select(F.col("previous_file").alias("file"), *key, "slice", F.lit(0).alias("is_now"))
+    )
+    numbers = values.where("number is not null").select(F.col("source_file").alias("file"), "column_name", "slice", "number")
+    inside = numbers.join(F.broadcast(places) if unsure.count() <= SENT_SLICES else places, ["file", "column_name", "slice"])
+    single = inside.groupBy(*key, "slice", "number").agg(F.sum("is_now").alias("n"), F.sum(1 - F.col("is_now")).alias("previous_n"))
+    in_slice = Window.partitionBy(*key, "slice").orderBy("number")
+    running = single.select(*key, "slice", F.sum("n").over(in_slice).alias("n"), F.sum("previous_n").over(in_slice).alias("previous_n"))
+    closer = running.join(unsure, [*key, "slice"]).select(
+        *key, F.abs(gap(n + F.col("carried"), previous_n + F.col("previous_carried"))).alias("distance")
     )
+    moved = ends.select(*key, "distance").unionByName(closer).groupBy(*key).agg(F.max("distance").alias("distance"))
+    distances = changed.unionByName(moved)
     return pairs.join(distances, key, "left").select(
         "source_file", "previous_file", "column_name",
         ((F.col("rows") - F.col("known")) / F.col("rows")).alias("null_share"),

@@ -109,3 +109,11 @@ def test_report_table_serves_every_period(spark, sf_small, tmp_path):
 def test_report_table_holds_landed_months(spark, sf_small):
     months = {r.month for r in build_report_table(spark, sf_small).select("month").distinct().collect()}
     assert {"2019-01", "2023-01", "2023-04"} <= months and "2023-05" not in months
+
+
+def test_drift_looks_inside_slices(spark):
+    """The largest gap lies between times of one second, and amounts of one cent, that a slice holds together."""
+    at = lambda micros: dt.datetime(2020, 1, 1, 8, 0, 5, micros)
+    rows = [(f, at(i + 100 * (f == "y")), (i + 100 * (f == "y")) / 1e6) for f in ("x", "y") for i in range(100)]
+    trips = spark.createDataFrame([*rows, ("x", at(900_000), 5.0), ("y", at(900_000), 5.0)], "source_file string, t timestamp_ntz, d double")
+    assert [r.distance for r in delivery_drift(trips).collect()] == [pytest.approx(100 / 101)] * 2
