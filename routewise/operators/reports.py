@@ -363,13 +363,15 @@ def unmatched_location_ids(st: Staging) -> DataFrame:
 def repeated_rows_per_batch(trips: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """Rows minus distinct rows per batch, all columns compared with nulls equal.
 
-    Identical rows collapse in the map-side partial aggregation, so a batch
-    made mostly of copies does not skew the shuffle.
+    Rows are counted by two independent 64-bit hashes of all columns, so a task holds two numbers for each
+    distinct row instead of the row. Among ten billion rows, two that differ are taken for one with a chance of
+    less than one in 10^18. Identical rows collapse before the shuffle, so a batch made mostly of copies does not skew it.
     """
-    counted = trips.groupBy(*[F.col(c) for c in trips.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.groupBy(F.col(batch_col).alias("batch")).agg(
-        F.sum(F.col("_n") - 1).alias("repeated_rows")
-    )
+    cells = [x for c in trips.columns for x in (F.isnull(c), F.col(c))]  # a hash passes over nulls
+    counted = trips.groupBy(
+        F.col(batch_col).alias("batch"), F.xxhash64(*cells).alias("hash"), F.xxhash64(F.lit(1), *reversed(cells)).alias("other_hash")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy("batch").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
 
 
 def batch_quality_report(st: Staging, trips: DataFrame, batch_col: str = "source_file") -> DataFrame:

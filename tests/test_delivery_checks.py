@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routewise.operators.drift import delivery_drift
 from routewise.operators.redelivery import distinct_trips, redeliveries
+from routewise.operators.reports import repeated_rows_per_batch
 from routewise.operators.staging import DuplicateMonthError
 from routewise.plans import reports
 from routewise.plans.archive import build_trip_archive
@@ -117,3 +118,13 @@ def test_drift_looks_inside_slices(spark):
     rows = [(f, at(i + 100 * (f == "y")), (i + 100 * (f == "y")) / 1e6) for f in ("x", "y") for i in range(100)]
     trips = spark.createDataFrame([*rows, ("x", at(900_000), 5.0), ("y", at(900_000), 5.0)], "source_file string, t timestamp_ntz, d double")
     assert [r.distance for r in delivery_drift(trips).collect()] == [pytest.approx(100 / 101)] * 2
+
+
+def test_repeated_rows_are_counted_by_value(spark):
+    nan = float("nan")
+    rows = [("a", 1, None, 0.0), ("a", None, 1, 0.0), ("a", 1, None, -0.0), ("a", None, None, nan), ("a", None, None, nan), ("b", 1, None, 0.0)]
+    trips = spark.createDataFrame(rows, "source_file string, i int, j int, d double")
+    counted = repeated_rows_per_batch(trips)
+    assert {tuple(r) for r in counted.collect()} == {("a", 2), ("b", 0)}
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not any(f"keys=[{c}" in line or f", {c}#" in line for line in plan.splitlines() if "HashAggregate(keys" in line for c in ("i", "j", "d"))
