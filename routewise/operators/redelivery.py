@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Columns that only some layouts have; a trip is the same with or without them.
 LAYOUT_COLUMNS = ("ehail_fee", "airport_fee")
 
 
+def _whole_seconds(field: T.StructField) -> Column:
+    """A time without fractions of a second, counted from the year 1, so that earlier times than 1970 round down too."""
+    if isinstance(field.dataType, T.TimestampType):
+        return F.date_trunc("second", F.col(field.name))
+    start = F.lit("0001-01-01 00:00:00").cast(field.dataType)
+    seconds = (F.col(field.name) - start).cast("interval second").cast("long")
+    return start + F.expr("interval '1' second") * seconds
+
+
 def distinct_trips(archive: DataFrame) -> DataFrame:
     """Every trip once, as its first delivery by name holds it, with the number of its rows in each delivery.
 
@@ -19,17 +29,17 @@ def distinct_trips(archive: DataFrame) -> DataFrame:
     kept = [c for c in LAYOUT_COLUMNS if c in archive.columns]
     same = [f for f in archive.schema if f.name not in ("delivery", *kept)]
     keys = [f.name for f in same]
-    seconds = {
-        f.name: F.substring_index(F.col(f.name).cast("string"), ".", 1).cast(f.dataType) for f in same if "timestamp" in f.dataType.typeName()
-    }
+    seconds = {f.name: _whole_seconds(f) for f in same if "timestamp" in f.dataType.typeName()}
     counted = archive.withColumns(seconds).groupBy("delivery", *keys).agg(
         F.count(F.lit(1)).alias("rows"), *[F.max(c).alias(c) for c in kept]
     )
-    merged = counted.groupBy(*keys).agg(
-        F.min(F.struct("delivery", *kept)).alias("first"), F.collect_list(F.struct("delivery", "rows")).alias("deliveries")
+    # One sort brings the deliveries of a trip together; a hash in front settles nearly every comparison of two rows.
+    trip = Window.partitionBy("trip_hash", *keys)
+    held = F.collect_list(F.struct("delivery", "rows")).over(trip)
+    merged = counted.withColumn("trip_hash", F.xxhash64(*keys)).withColumns(
+        {"nth": F.row_number().over(trip.orderBy("delivery")), "deliveries": held}
     )
-    first = {c: F.col("first")[c] for c in ("delivery", *kept)}
-    return merged.select(*[first.get(c, F.col(c)).alias(c) for c in archive.columns], "deliveries")
+    return merged.where("nth = 1").select(*archive.columns, "deliveries")
 
 
 def redeliveries(trips: DataFrame) -> DataFrame:

@@ -128,3 +128,13 @@ def test_repeated_rows_are_counted_by_value(spark):
     assert {tuple(r) for r in counted.collect()} == {("a", 2), ("b", 0)}
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert not any(f"keys=[{c}" in line or f", {c}#" in line for line in plan.splitlines() if "HashAggregate(keys" in line for c in ("i", "j", "d"))
+
+
+def test_deliveries_of_a_trip_meet_in_one_sort(spark):
+    t = dt.datetime(1969, 12, 31, 23, 59, 58, 700_000)
+    rows = [("b", t, t, 1), ("a", t.replace(microsecond=0), t, 1), ("a", t.replace(second=59), t, 1)]
+    once = distinct_trips(spark.createDataFrame(rows, "delivery string, at timestamp_ntz, seen timestamp, id int"))
+    assert sorted((r.delivery, r["at"], len(r.deliveries)) for r in once.collect()) == [
+        ("a", t.replace(microsecond=0), 2), ("a", t.replace(second=59, microsecond=0), 1)
+    ]
+    assert "ObjectHashAggregate" not in once._jdf.queryExecution().executedPlan().toString()
