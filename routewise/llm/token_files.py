@@ -16,54 +16,64 @@ from __future__ import annotations
 
 import io
 import json
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routewise.llm.passage_dedup import raw_bytes
 from routewise.llm.perfect_hash import PerfectHash
 from routewise.llm.shared import SharedTables, worker_object
 from routewise.llm.wordhash import mix
 
-#: The byte-level pre-tokenizer always splits before white space that follows other characters, and
-#: after a run of letters, so what lies between can be encoded one by one.
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Letters that no further letter can follow: beyond ASCII, what counts as one is left to the tokenizer.
-_LETTERS = re.compile(r"[A-Za-z]++(?![^\x00-\x7F])")
-#: White space besides the blank and the newline, and any that stands together.
-_OTHER_SPACE, _WIDE_SPACE = re.compile(r"[^\S \n]"), ("  ", " \n", "\n ", "\n\n")
-#: Marks a piece that has no blank before it.
-_BARE = "\r"
-_CACHE_PIECES, _TEXTS_AT_ONCE = 400_000, 128
+#: The byte-level pre-tokenizer always splits between an ASCII letter and another ASCII character, and before
+#: white space that follows other characters, so what lies between can be encoded one by one.
+_IS_LETTER, _IS_SPACE = np.zeros(256, bool), np.zeros(256, bool)
+_IS_LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+_IS_SPACE[list(b" \t\n\r")] = True
+#: The last two bytes of white space beyond ASCII. A few other characters share them, which only makes pieces longer.
+_WIDE_SPACE = np.array([int.from_bytes(c.encode()[-2:]) for c in map(chr, range(0x80, 0x3001)) if c.isspace()], np.uint16)
+_CACHE_PIECES, _LEARN_AT_ONCE, _BLOCK_BYTES = 800_000, 50_000, 1 << 24
 
 MANIFEST = "shard string, first_id long, n_docs long, n_tokens long, width int"
 ENCODED = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-def _pieces(text: str) -> list[str]:
-    """The pieces of a text without other white space, named without the blank that most begin with.
+def _follows_text(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is neither white space nor a control character."""
+    last = raw[at - 1]
+    return (last > 32) & ~np.isin(raw[at - 2].astype(np.uint16) << 8 | last, _WIDE_SPACE)
 
-    A name that begins with a newline is the piece itself, and one that begins with ``_BARE`` is it without the mark.
-    """
-    if any(space in text for space in _WIDE_SPACE):
-        found = _PIECE.findall(text)
-        return [p if p[0] == "\n" else p[1:] if p[0] == " " and p[1:2] != "\n" else _BARE + p for p in found]
-    names = text.replace("\n", " \n").split(" ")
-    names[0] = _BARE + names[0]
-    return names
+
+def _pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts as a dictionary array, and the number of pieces before each text and in all."""
+    begins = np.zeros(len(raw) + 1, bool)
+    letter, space = _IS_LETTER[raw], _IS_SPACE[raw]
+    begins[1:-1] = letter[:-1] & ~letter[1:] & (raw[1:] < 0x80)
+    gaps = np.flatnonzero(space[1:] & ~space[:-1] & ~letter[:-1]) + 1
+    begins[gaps[_follows_text(raw, gaps)]] = True
+    begins[offsets] = True
+    bounds = np.flatnonzero(begins)
+    return _binaries(bounds, raw).dictionary_encode(), np.searchsorted(bounds, offsets)
+
+
+def _binaries(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The strings between neighbouring bounds in the bytes of ``data``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
 
 
 class PieceEncoder:
-    """Encode whole texts with a tokenizer file, looking pieces up that were met before.
+    """Encode whole texts with a byte-level tokenizer file, looking pieces up that were met before.
 
-    New pieces are taken apart once more, into letters and what follows them, so a word is encoded once
-    whatever marks it is met with.
+    A piece is a word with the white space before it, or the marks and digits that follow one. Each
+    different piece of many texts is looked up once, and only new ones go through the tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -73,56 +83,49 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
-        self._after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._after_blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a blank
-        # Two generations: once the newer one is full it becomes the older, which goes.
-        self._newer: dict[str, bytes] = {_BARE: b""}
-        self._older: dict[str, bytes] = {}
-
-    def _keep(self, names: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        packed, ends = ids.astype(self.dtype).tobytes(), (ends * self.dtype.itemsize).tolist()
-        self._newer.update(zip(names, map(packed.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
-
-    def _unknown(self, names: set[str]) -> list[str]:
-        """Names that no generation holds; those of the older one move to the newer."""
-        names = names.difference(self._newer)
-        known = {n: self._older[n] for n in names if n in self._older}
-        self._newer.update(known)
-        return [n for n in names if n not in known]
-
-    def _learn(self, names: set[str]) -> None:
-        words, others, joined = set(), set(), []
-        for name in self._unknown(names):
-            if found := _LETTERS.match(name):
-                word, rest = found[0], _BARE + name[found.end() :]
-                words.add(word)
-                if rest != _BARE:
-                    others.add(rest)
-                    joined.append((name, word, rest))
-            else:
-                (others if name[:1] in ("", " ", "\n", _BARE) else words).add(name)
-        if words := self._unknown(words):
-            # Every word begins with the one token that holds its blank, which tells the words apart.
-            coded = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
-            ids = np.array(coded.ids)
-            self._keep(words, ids, np.append(np.flatnonzero(self._after_blank[ids])[1:], len(ids)))
-        if others := self._unknown(others):
-            pieces = [n[1:] if n[:1] == _BARE else n if n[:1] == "\n" else " " + n for n in others]
-            coded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            self._keep(others, np.array(coded.ids), np.cumsum(np.bincount(np.array(coded.word_ids), minlength=len(pieces))))
-        self._newer.update((name, self._newer[word] + self._newer[rest]) for name, word, rest in joined)
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # byte-level tokens write a byte as one character
+        self._known = self._ids = pa.array([], pa.large_binary())
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces and keep their ids."""
+        raw, offsets = raw_bytes(pieces)
+        # Words that begin with white space and do not end with it can stand in one text without touching each other.
+        apart = pa.array(_IS_SPACE[raw[offsets[:-1]]] & _follows_text(raw, offsets[1:]))
+        known, coded_ids = [self._known], [self._ids]
+        for group, joined in ((pieces.filter(apart), True), (pieces.filter(pc.invert(apart)), False)):
+            for i in range(0, len(group), _LEARN_AT_ONCE):
+                part = group.slice(i, _LEARN_AT_ONCE)
+                raw, offsets = raw_bytes(part)
+                if joined:
+                    coded = self._tokenizer.encode_batch_fast([raw.tobytes().decode()], add_special_tokens=False)[0]
+                else:
+                    coded = self._tokenizer.encode(part.cast(pa.large_string()).to_pylist(), is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(coded.ids)
+                ends = np.append(0, np.cumsum(self._n_bytes[ids]))
+                bounds = np.searchsorted(ends, offsets)
+                if ends[-1] != offsets[-1] or (ends[bounds] != offsets).any():
+                    raise ValueError("the tokenizer is not a plain byte-level one: its tokens do not add up to the text")
+                known.append(part)
+                coded_ids.append(_binaries(bounds * self.dtype.itemsize, ids.astype(self.dtype)))
+        self._known, self._ids = pa.concat_arrays(known), pa.concat_arrays(coded_ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers."""
-        odd = {i for i, text in enumerate(texts) if _OTHER_SPACE.search(text)}
-        parts = [[] if i in odd else _pieces(text) for i, text in enumerate(texts)]
-        if len(self._newer) > _CACHE_PIECES:
-            self._newer, self._older = {_BARE: b""}, self._newer
-        self._learn(set().union(*parts))
-        coded = [b"".join(map(self._newer.__getitem__, part)) for part in parts]
-        for i in odd:
-            coded[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, self.dtype).tobytes()
-        return coded
+        raw, offsets = raw_bytes(pa.array(texts, pa.large_string()))
+        if not len(raw):
+            return [b""] * len(texts)
+        pieces, firsts = _pieces(raw, offsets)
+        found = pc.index_in(pieces.dictionary, self._known)
+        if found.null_count:
+            self._learn(pieces.dictionary.filter(found.is_null()))
+            found = pc.index_in(pieces.dictionary, self._known)
+        ids = self._ids.take(found)
+        if len(self._known) > _CACHE_PIECES or self._known.nbytes > 4 * _BLOCK_BYTES:
+            self._known, self._ids = pieces.dictionary, ids
+        packed, bounds = raw_bytes(ids.take(pieces.indices))
+        packed, bounds = packed.tobytes(), bounds[firsts].tolist()
+        return [packed[a:b] for a, b in pairwise(bounds)]
 
 
 def _encoder(tokenizer_json: str) -> PieceEncoder:
@@ -245,8 +248,9 @@ def write_token_files(
         end = np.array([end_id], encoder.dtype).tobytes()
         writer, done = None, []
         for batch in batches:
-            for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(i, _TEXTS_AT_ONCE).columns)
+            block = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64) // _BLOCK_BYTES
+            for i, j in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(i, j - i).columns)
                 for doc_id, ids in zip(doc_ids, encoder.encode([text or "" for text in texts]), strict=True):
                     writer = writer or ShardWriter(folder, encoder.dtype.itemsize)
                     writer.add(doc_id, ids + end)

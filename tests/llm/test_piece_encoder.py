@@ -32,3 +32,11 @@ def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
     for i in range(0, len(texts), 100):
         for text, ids in zip(texts[i : i + 100], encoder.encode(texts[i : i + 100]), strict=True):
             assert np.frombuffer(ids, encoder.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_texts_met_before_need_no_tokenizer(monkeypatch):
+    encoder = PieceEncoder(tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    texts = ["one\ttwo, (three)\r\n\r\n  four\u00a0five", "six\u2003 seven 8.", "caf\u00e9 \u00a0  nine\n"]
+    first = encoder.encode(texts)
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode(texts[::-1]) == first[::-1]
