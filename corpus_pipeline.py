@@ -17,7 +17,7 @@ from routewise.llm import byte_bpe, mixing, quality
 from routewise.llm.line_dedup import WORD, dedup_lines
 from routewise.llm.near_duplicates import near_duplicates
 from routewise.llm.queries import DOMAIN_TARGETS, domain_labels
-from routewise.llm.shared import SharedTables
+from routewise.llm.shared import TEXT_BATCH_BYTES, SharedTables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -79,5 +79,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     tables = SharedTables(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = tables.write(stage(spark, docs, folder))
+        docs = tables.write(stage(spark, docs, folder), TEXT_BATCH_BYTES)
     return docs

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.llm.components import connected_components
-from routewise.llm.shared import SharedTables
+from routewise.llm.shared import TEXT_BATCH_BYTES, SharedTables
 from routewise.llm.wordhash import mix, text_bytes, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -202,7 +202,7 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     document. Other columns are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketch = tables.write(texts.mapInArrow(_sketch, SKETCH))
+    sketch = tables.write(texts.mapInArrow(_sketch, SKETCH), TEXT_BATCH_BYTES)
     alike = ["n_shingles", "sum_a", "sum_b"]
     classes = tables.write(
         sketch.where("n_shingles > 0").groupBy(alike).agg(F.min("doc_id").alias("rep"), F.min_by("places", "doc_id").alias("places"))
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     shared = tables.write(shared.join(enough, "doc"))
 
     with_sets = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, SETS))
+    sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, SETS), TEXT_BATCH_BYTES)
 
     signatures = tables.write(classes.select(F.col("rep").alias("doc"), "n_shingles", *_packed(F.col("places"))))
     links, groups = None, None

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.shared import SharedTables
+from routewise.llm.shared import TEXT_BATCH_BYTES, SharedTables
 from routewise.llm.wordhash import IS_WORD, text_bytes, text_slices, window_hashes, word_hashes
 
 #: Characters that count as symbols.
@@ -143,7 +143,8 @@ def judge_documents(docs: DataFrame, tables: SharedTables, host: str = "source",
         docs.select(
             _row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"),
             F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text",
-        ).mapInArrow(_statistics, STATISTICS)
+        ).mapInArrow(_statistics, STATISTICS),
+        TEXT_BATCH_BYTES,
     )
     lines = tables.write(
         text_lines(docs, host).groupBy("row_key", "doc_id", "host", "line").agg(F.sum("words").alias("words"))

@@ -29,6 +29,10 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+#: Rows of whole texts are handed to Python functions in batches of about so many bytes.
+TEXT_BATCH_BYTES = 4 << 20
+
+
 class SharedTables:
     """Parquet tables that one run of one job writes, reads back and may drop."""
 
@@ -37,19 +41,28 @@ class SharedTables:
         self.root = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
         self._written: list[tuple[DataFrame, str]] = []
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
         """Write ``df`` once and return it as a table without lineage.
 
         Nobody reads the shuffle files behind it any more, so they are removed at once.
+        ``batch_bytes`` bounds the rows that Arrow functions in ``df`` are handed at a time (at
+        least one row). Every running task holds such batches both in Spark and in Python.
         """
         path = f"{self.root}/{uuid.uuid4().hex}"
-        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-        before = self.spark.conf.get(cleanup, "false")
-        self.spark.conf.set(cleanup, "true")
+        settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        if batch_bytes:
+            settings["spark.sql.execution.arrow.maxBytesPerBatch"] = str(batch_bytes)
+        before = {name: self.spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                self.spark.conf.set(name, value)
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(cleanup, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
         back = self.spark.read.schema(df.schema).parquet(path)
         self._written.append((back, path))
         return back
