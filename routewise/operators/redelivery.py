find_redelivered_trips: compare only trips that share a hash, to spill nothing

Symptom: On large inputs find_redelivered_trips spilled while it grouped the archive by all of its columns.
Evidence: Nearly every trip comes once, so the grouping before the shuffle held whole files in memory: over 15.8 million rows, 4549 MB spilled from memory (410 MB on disk), 873 MB at most in one task, and all columns shuffled twice (2199 MB).
Fix: Count trips by a hash first. Those with a hash of their own are written without a shuffle; only the others are grouped and compared by all columns. Should more than a million trips repeat, rows are shuffled once by their hash.
Effect: at 1 GB of input CPU 1518 -> 1291 s, shuffle 6.01 -> 0.50 GB, spill 2.18 -> 0.00 GB, read 3.52 -> 5.67 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 868 -> 302 MB; at 6 GB of input CPU 7717 -> 5910 s, shuffle 37.80 -> 3.16 GB, spill 14.79 -> 0.00 GB, read 21.69 -> 35.16 GB, longest task 90 -> 109 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 1658 -> 1347 s, shuffle 5.99 -> 0.49 GB, spill 2.17 -> 0.00 GB, read 3.52 -> 5.66 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 868 -> 302 MB.

@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routewise.operators.lookup import bounded_broadcast
+
 #: Columns that only some layouts have; a trip is the same with or without them.
 LAYOUT_COLUMNS = ("ehail_fee", "airport_fee")
+#: Up to so many hashes of repeated trips are sent to every task; of more, the trips are shuffled by their hash.
+SENT_HASHES = 1_000_000
 
 
-def _whole_seconds(field: T.StructField) -> Column:
-    """A time without fractions of a second, counted from the year 1, so that earlier times than 1970 round down too."""
+def _compared(field: T.StructField) -> Column | None:
+    """A value as it is compared, if not as it stands: times without fractions of a second, zero without a sign."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return value + F.lit(0.0).cast(field.dataType)
     if isinstance(field.dataType, T.TimestampType):
-        return F.date_trunc("second", F.col(field.name))
-    start = F.lit("0001-01-01 00:00:00").cast(field.dataType)
-    seconds = (F.col(field.name) - start).cast("interval second").cast("long")
-    return start + F.expr("interval '1' second") * seconds
+        return F.date_trunc("second", value)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        # Counted from the year 1, so that earlier times than 1970 round down too.
+        start = F.lit("0001-01-01 00:00:00").cast(field.dataType)
+        seconds = (value - start).cast("interval second").cast("long")
+        return start + F.expr("interval '1' second") * seconds
+    return None
 
 
 def distinct_trips(archive: DataFrame) -> DataFrame:
     """Every trip once, as its first delivery by name holds it, with the number of its rows in each delivery.
 
     Rows are one trip if all columns but ``delivery`` and those of single layouts agree; nulls agree with nulls,
-    NaN with NaN, and times by whole seconds, which they keep here. The extra column ``deliveries`` lists
-    (delivery, rows), at most one entry for each delivery. Copies are counted before they are shuffled.
+    NaN with NaN, 0.0 with -0.0, and times by whole seconds, which they keep here. The extra column ``deliveries`` lists
+    (delivery, rows), at most one entry for each delivery. Only trips that share a hash are compared in full.
     """
     kept = [c for c in LAYOUT_COLUMNS if c in archive.columns]
     same = [f for f in archive.schema if f.name not in ("delivery", *kept)]
     keys = [f.name for f in same]
-    seconds = {f.name: _whole_seconds(f) for f in same if "timestamp" in f.dataType.typeName()}
-    counted = archive.withColumns(seconds).groupBy("delivery", *keys).agg(
+    compared = {f.name: _compared(f) for f in same}
+    trips = archive.withColumns({c: v for c, v in compared.items() if v is not None}).withColumn("trip_hash", F.xxhash64(*keys))
+    shared = trips.groupBy("trip_hash").count().where("count > 1").select("trip_hash").persist(StorageLevel.MEMORY_AND_DISK)
+    shared = bounded_broadcast(shared, SENT_HASHES)
+    once = trips.join(shared, "trip_hash", "left_anti").withColumn(
+        "deliveries", F.array(F.struct("delivery", F.lit(1).cast("long").alias("rows")))
+    )
+    counted = trips.join(shared, "trip_hash", "left_semi").groupBy("delivery", *keys).agg(
         F.count(F.lit(1)).alias("rows"), *[F.max(c).alias(c) for c in kept]
     )
     # One sort brings the deliveries of a trip together; a hash in front settles nearly every comparison of two rows.
@@ -39,7 +56,8 @@ def distinct_trips(archive: DataFrame) -> DataFrame:
     merged = counted.withColumn("trip_hash", F.xxhash64(*keys)).withColumns(
         {"nth": F.row_number().over(trip.orderBy("delivery")), "deliveries": held}
     )
-    return merged.where("nth = 1").select(*archive.columns, "deliveries")
+    columns = [*archive.columns, "deliveries"]
+    return once.select(columns).unionByName(merged.where("nth = 1").select(columns))
 
 
 def redeliveries(trips: DataFrame) -> DataFrame:

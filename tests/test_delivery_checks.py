@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from routewise.operators import redelivery
 from routewise.operators.drift import delivery_drift
 from routewise.operators.redelivery import distinct_trips, redeliveries
 from routewise.operators.reports import repeated_rows_per_batch
@@ -138,3 +139,18 @@ def test_deliveries_of_a_trip_meet_in_one_sort(spark):
         ("a", t.replace(microsecond=0), 2), ("a", t.replace(second=59, microsecond=0), 1)
     ]
     assert "ObjectHashAggregate" not in once._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sent", [0, redelivery.SENT_HASHES])
+def test_trips_that_come_once_are_not_grouped(spark, monkeypatch, sent):
+    monkeypatch.setattr(redelivery, "SENT_HASHES", sent)
+    nan = float("nan")
+    rows = [("a", None, None, 1.0), ("b", None, None, 2.0), ("b", None, None, None), ("a", 1, -0.0, None), ("c", 1, nan, 3.0), ("a", 2, 0.0, None), ("b", 2, -0.0, None)]
+    once = distinct_trips(spark.createDataFrame(rows, "delivery string, id int, miles double, ehail_fee double"))
+    got = [(r.delivery, r.id, str(r.miles), r.ehail_fee, [tuple(d) for d in r.deliveries]) for r in once.collect()]
+    assert sorted(got, key=str) == [
+        ("a", 1, "0.0", None, [("a", 1)]), ("a", 2, "0.0", None, [("a", 1), ("b", 1)]),
+        ("a", None, "None", 1.0, [("a", 1), ("b", 2)]), ("c", 1, "nan", 3.0, [("c", 1)]),
+    ]
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("Aggregate")[0]  # rows of their own pass by the grouping
