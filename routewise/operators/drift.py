@@ -1,7 +1,8 @@
 """Changes in the delivered values from one file to the next.
 
 One pass over the trips counts texts and whole numbers by value, amounts and times by narrow slices. The slices bound
-the gap that can lie inside each of them. A second pass counts single values, only where a larger gap may hide.
+the gap that can lie inside each of them. A second pass counts single values, only of columns and slices where a larger
+gap may hide.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routewise.operators.lookup import bounded_broadcast
 
 #: Slices of a dollar, a mile or an hour: for times, ten seconds each.
 SLICES = 360
@@ -31,6 +33,13 @@ def _value(field: T.StructField) -> tuple:
     return text.alias("text"), number.alias("number")
 
 
+def _values(trips: DataFrame, batch_col: str, names: list[str]) -> DataFrame:
+    """One row for each trip and named column, with its value and, for numbers, the slice that holds it."""
+    cells = [F.struct(F.lit(name).alias("column_name"), *_value(trips.schema[name])) for name in names]
+    values = trips.select(F.col(batch_col).alias("source_file"), F.inline(F.array(*cells)))
+    return values.withColumn("slice", F.floor(F.col("number") * SLICES))
+
+
 def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """For each file but the first by name, and each column: missing shares and distance to the file before.
 
@@ -39,10 +48,8 @@ def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFram
     between the two cumulative shares (Kolmogorov-Smirnov), so small shifts of many values count little. It is null if a file
     has no known value. NaN is missing. All rows count, repeated ones too.
     """
-    cells = [F.struct(F.lit(f.name).alias("column_name"), *_value(f)) for f in trips.schema if f.name != batch_col]
     key = ["source_file", "column_name"]
-    slice_of, none = F.floor(F.col("number") * SLICES), F.lit(0).cast("long")
-    values = trips.select(F.col(batch_col).alias("source_file"), F.inline(F.array(*cells))).withColumn("slice", slice_of)
+    values = _values(trips, batch_col, [c for c in trips.columns if c != batch_col])
     counts = (
         values.groupBy(*key, "text", "slice").agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("low"), F.max("number").alias("high"))
         .persist(StorageLevel.MEMORY_AND_DISK)  # read for totals and for comparisons
@@ -51,21 +58,25 @@ def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFram
     totals = counts.groupBy(*key).agg(
         F.sum("n").alias("rows"), F.sum(F.when(is_known, F.col("n")).otherwise(0)).alias("known")
     )
-    # One row for each file: their number bounds this window.
-    files = totals.select("source_file").distinct().withColumn("previous_file", F.lag("source_file").over(Window.orderBy("source_file")))
-    files = files.where("previous_file is not null")
-    before = totals.select(
-        F.col("source_file").alias("previous_file"), "column_name", F.col("rows").alias("previous_rows"), F.col("known").alias("previous_known")
+    # One row for each file and column: the number of files bounds this window.
+    by_file = Window.partitionBy("column_name").orderBy("source_file")
+    before = {"previous_file": "source_file", "previous_rows": "rows", "previous_known": "known"}
+    pairs = totals.withColumns({name: F.lag(c).over(by_file) for name, c in before.items()}).where("previous_file is not null")
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    comparable = bounded_broadcast(
+        pairs.where("known > 0 and previous_known > 0").select(*key, "previous_file", "known", "previous_known")
     )
-    pairs = totals.join(files, "source_file").join(before, ["previous_file", "column_name"])
-    comparable = pairs.where("known > 0 and previous_known > 0").select(*key, "previous_file", "known", "previous_known")
-
-    known = counts.where(is_known)
-    now = known.join(files.drop("previous_file"), "source_file").withColumn("previous_n", none)
-    then = known.withColumnRenamed("source_file", "previous_file").join(files, "previous_file").drop("previous_file")
-    then = then.withColumn("previous_n", F.col("n")).withColumn("n", none)
-    both = now.unionByName(then).groupBy(*key, "text", "slice").agg(
-        F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"), F.min("low").alias("low"), F.max("high").alias("high")
+
+    # The counts of a file are compared with those of the file before, and again with those of the next.
+    both_files = F.inline(F.array(
+        F.struct(F.col("source_file").alias("file"), F.lit(1).alias("is_now")),
+        F.struct(F.col("previous_file").alias("file"), F.lit(0).alias("is_now")),
+    ))
+    sides = comparable.select(*key, both_files)
+    known = counts.where(is_known).withColumnRenamed("source_file", "file").join(sides, ["file", "column_name"])
+    both = known.groupBy(*key, "text", "slice").agg(
+        F.sum(F.col("n") * F.col("is_now")).alias("n"), F.sum(F.col("n") * (1 - F.col("is_now"))).alias("previous_n"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
     ).join(comparable, key)
 
     def gap(n: Column, previous_n: Column) -> Column:
@@ -89,18 +100,21 @@ def delivery_drift(trips: DataFrame, batch_col: str = "source_file") -> DataFram
         *key, "previous_file", "slice", "known", "previous_known",
         (upto - n).alias("carried"), (previous_upto - previous_n).alias("previous_carried"),
     )
-    places = unsure.select(F.col("source_file").alias("file"), *key, "slice", F.lit(1).alias("is_now")).unionByName(
-        unsure.select(F.col("previous_file").alias("file"), *key, "slice", F.lit(0).alias("is_now"))
-    )
-    numbers = values.where("number is not null").select(F.col("source_file").alias("file"), "column_name", "slice", "number")
-    inside = numbers.join(F.broadcast(places) if unsure.count() <= SENT_SLICES else places, ["file", "column_name", "slice"])
-    single = inside.groupBy(*key, "slice", "number").agg(F.sum("is_now").alias("n"), F.sum(1 - F.col("is_now")).alias("previous_n"))
-    in_slice = Window.partitionBy(*key, "slice").orderBy("number")
-    running = single.select(*key, "slice", F.sum("n").over(in_slice).alias("n"), F.sum("previous_n").over(in_slice).alias("previous_n"))
-    closer = running.join(unsure, [*key, "slice"]).select(
-        *key, F.abs(gap(n + F.col("carried"), previous_n + F.col("previous_carried"))).alias("distance")
-    )
-    moved = ends.select(*key, "distance").unionByName(closer).groupBy(*key).agg(F.max("distance").alias("distance"))
+    unsure_slices = {r.column_name: r["count"] for r in unsure.groupBy("column_name").count().collect()}
+    gaps = ends.select(*key, "distance")
+    if unsure_slices:
+        places = unsure.select(*key, "slice", both_files)
+        numbers = _values(trips, batch_col, sorted(unsure_slices)).withColumnRenamed("source_file", "file").drop("text")
+        inside = numbers.join(
+            F.broadcast(places) if sum(unsure_slices.values()) <= SENT_SLICES else places, ["file", "column_name", "slice"]
+        )
+        single = inside.groupBy(*key, "slice", "number").agg(F.sum("is_now").alias("n"), F.sum(1 - F.col("is_now")).alias("previous_n"))
+        in_slice = Window.partitionBy(*key, "slice").orderBy("number")
+        running = single.select(*key, "slice", F.sum("n").over(in_slice).alias("n"), F.sum("previous_n").over(in_slice).alias("previous_n"))
+        gaps = gaps.unionByName(running.join(unsure, [*key, "slice"]).select(
+            *key, F.abs(gap(n + F.col("carried"), previous_n + F.col("previous_carried"))).alias("distance")
+        ))
+    moved = gaps.groupBy(*key).agg(F.max("distance").alias("distance"))
     distances = changed.unionByName(moved)
     return pairs.join(distances, key, "left").select(
         "source_file", "previous_file", "column_name",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -154,3 +155,25 @@ def test_trips_that_come_once_are_not_grouped(spark, monkeypatch, sent):
     ]
     plan = once._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan.split("Aggregate")[0]  # rows of their own pass by the grouping
+
+
+def test_drift_reads_again_only_columns_with_close_values(spark, tmp_path):
+    at = lambda second: dt.datetime(2020, 1, 1, 8, 0, second)
+    rows = [(f, at(i + 5 * (f == "y")), i / 4, i, None) for f in ("x", "y", "z") for i in range(5)]
+    spark.createDataFrame(rows, "source_file string, t timestamp_ntz, d double, i int, s string").write.parquet(str(tmp_path / "trips"))
+    trips = spark.read.parquet(str(tmp_path / "trips"))
+    drift = delivery_drift(trips)
+    assert sorted((r.source_file, r.column_name, r.distance) for r in drift.collect()) == [
+        (f, c, d) for f in ("y", "z") for c, d in (("d", 0), ("i", 0), ("s", None), ("t", 1))
+    ]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", drift._jdf.queryExecution().executedPlan().toString())
+    assert {"source_file t", "source_file t d i s"} == {" ".join(re.findall(r"(\w+)#", scan)) for scan in scans}
+    plan = delivery_drift(trips.drop("t"))._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert {plan.apply(i).nodeName() for i in range(plan.size())} == {"InMemoryRelation"}  # the counts settle it
+
+
+def test_drift_of_a_file_without_a_name(spark):
+    """A file is compared only if both it and the one before are named."""
+    rows = [(None, 1), (None, 2), ("a", 1), ("b", 2), ("b", None), ("c", None)]
+    got = delivery_drift(spark.createDataFrame(rows, "source_file string, i int")).collect()
+    assert sorted(map(tuple, got)) == [("b", "a", "i", 0.5, 0.0, 1.0), ("c", "b", "i", 1.0, 0.5, None)]
