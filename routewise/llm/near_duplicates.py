op6_near_duplicates: sort shingles by text and bound each pair once, to take less CPU

Symptom: Grouping near duplicates took far more CPU than its passes over the texts need.
Evidence: One sort by text and value took half of the Python time. The join of remaining pairs computed its long bound two times for each pair, each intersection was worked out twice, and lists were joined again for counts by document.
Fix: Sort each text's shingles by themselves, write both conditions so that each costly term stands in them once, compare signatures first, and count and rank a document's lists in windows of at most 35 rows.
Effect: at 0.6 GB of input CPU 652 -> 614 s, shuffle 1.54 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.42 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 239 -> 203 MB; at 6 GB of input CPU 10005 -> 2384 s, shuffle 26.12 -> 25.81 GB, spill 2.21 -> 2.21 GB, read 23.99 -> 24.09 GB, longest task 929 -> 22 s, peak JVM execution memory of a task 1068 -> 1068 MB; with hot keys, at 0.6 GB of input CPU 11573 -> 804 s, shuffle 0.64 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.12 GB, longest task 972 -> 35 s, peak JVM execution memory of a task 207 -> 203 MB.

@@ -73,12 +73,14 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         owner = np.repeat(np.arange(j - i), counts)
         grams = window_hashes(words, SHINGLE_WORDS)
         whole = owner[: len(grams)] == owner[SHINGLE_WORDS - 1 :] if len(grams) else np.zeros(0, bool)
-        values, of = grams[whole], owner[: len(grams)][whole]
         short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
         ends = [mix(window_hashes(words[at[t] : at[t + 1]], int(counts[t])) + np.uint64(counts[t]))[0] for t in short]
-        values, of = np.concatenate([values, np.array(ends, np.uint64)]), np.concatenate([of, short])
-        order = np.lexsort((values, of))
-        values, of = values[order], of[order]
+        of = np.repeat(np.arange(j - i), np.where(counts < SHINGLE_WORDS, counts > 0, counts - SHINGLE_WORDS + 1))
+        values, alone = np.empty(len(of), np.uint64), np.isin(of, short)
+        values[alone], values[~alone] = ends, grams[whole]
+        ranges = np.searchsorted(of, np.arange(j - i + 1))
+        for begin, end in zip(ranges[:-1], ranges[1:]):  # many short sorts take less time than one by text and value
+            values[begin:end].sort()
         new = np.ones(len(values), bool)
         new[1:] = (values[1:] != values[:-1]) | (of[1:] != of[:-1])
         values, of = values[new], of[new]
@@ -150,13 +152,17 @@ def _most_shared(a: str, b: str) -> Column:
     return F.least(f"{a}.common", F.col(f"{a}.n_shingles") - lacking)
 
 
+def _enough(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """Whether 100 * shared >= percent * union. Join conditions are long and compute every mention again, so ``shared`` stands here once."""
+    return (100 + percent) * shared >= percent * (size_a + size_b)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+    alike = _enough(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b"), percent)
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
 def _with_team(members: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -213,11 +219,12 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
         "doc", F.xxhash64("place", "value").alias("list")
     )
     company = posts.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
-    shared = posts.join(company, "list")
-    enough = shared.groupBy("doc").agg(F.count("*").alias("lists"), F.sum("size").alias("company")).where(
-        F.col("lists") >= threshold
-    )
-    shared = tables.write(shared.join(enough, "doc"))
+    # A document is in at most one list for each place, so these windows stay small.
+    of_doc, rarest = Window.partitionBy("doc"), Window.partitionBy("doc").orderBy("size", "list")
+    shared = posts.join(company, "list").withColumns({
+        "rank": F.row_number().over(rarest), "lists": F.count("*").over(of_doc), "company": F.sum("size").over(of_doc)
+    })
+    shared = tables.write(shared.where(F.col("lists") >= threshold))
 
     with_sets = shared.select(F.col("doc").alias("doc_id")).distinct()
     sets = tables.write(texts.join(with_sets, "doc_id", "left_semi").mapInArrow(_sets, SETS), TEXT_BATCH_BYTES)
@@ -232,8 +239,7 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
         if found.isEmpty():
             break
 
-    rarest = Window.partitionBy("doc").orderBy("size", "list")  # at most one row for each place
-    prefix = shared.withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= F.col("lists") - threshold + 1)
+    prefix = shared.where(F.col("rank") <= F.col("lists") - threshold + 1)
     in_order = prefix.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("rank", "list")))["list"].alias("prefix"))
     placed = tables.write(_with_team(prefix.select("list", "doc").join(in_order, "doc"), groups))
     by_team = placed.groupBy("list", "team").count()
@@ -242,15 +248,16 @@ def near_duplicates(docs: DataFrame, tables: SharedTables, percent: int = 85, te
     apart = tables.write(_with_common(apart, sets, percent))
     # Members of a list's largest team are only met by the others, never by each other.
     left, right = apart.where("team <> main").alias("l"), apart.alias("r")
-    both = F.least(_most_shared("l", "r"), _most_shared("r", "l"))  # no intersection is larger
+    sizes = F.col("l.n_shingles"), F.col("r.n_shingles")
     first_shared = F.array_intersect("l.prefix", "r.prefix")[0]  # a pair is met in one list only
     crossing = left.join(
         right,
         (F.col("l.list") == F.col("r.list"))
         & (F.col("l.team") != F.col("r.team"))
         & ((F.col("r.team") == F.col("r.main")) | (F.col("l.doc") < F.col("r.doc")))
-        & (100 * both >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - both))
         & (_agreeing("l", "r") >= threshold)
+        & _enough(_most_shared("l", "r"), *sizes, percent)  # no intersection is larger
+        & _enough(_most_shared("r", "l"), *sizes, percent)
         & (F.col("l.list") == first_shared),
     ).select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b"))
     links = links.union(tables.write(_confirmed(crossing, sets, percent)))

@@ -12,13 +12,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from routewise.llm import byte_bpe, license_scan, line_dedup, mixing, quality, secret_scan, sharding, token_files
 from routewise.llm.components import connected_components
 from routewise.llm.embedding_duplicates import embedding_duplicates
-from routewise.llm.near_duplicates import match_threshold, near_duplicates
+from routewise.llm.near_duplicates import _confirmed, match_threshold, near_duplicates, shingle_sets
 from routewise.llm.perfect_hash import PerfectHash
 from routewise.llm.shared import SharedTables
 
@@ -280,3 +281,21 @@ def test_documents_without_bad_words_are_hardly_bad(spark):
     known = spark.createDataFrame([(i, "bad" if i % 5 == 0 else "fine") for i, _ in rows], "doc_id long, domain string")
     got = by_id(mixing.domain_posteriors(table, model := mixing.train_domains(table, known)))
     assert max(got[i].posteriors[model.domains.index("bad")] for i in range(500) if i % 5) < 0.05
+
+
+def test_shingle_sets_of_odd_texts():
+    five = "the cat sat on mats"
+    texts = [None, "", " \n", "Cat", "cat", "a b c d", five, five.upper(), f"{five} {five}", "x " * 9, None]
+    (first, end, values, ranges), = shingle_sets(pa.array(texts, pa.string()))
+    sets = [values[a:b].tolist() for a, b in zip(ranges, ranges[1:])]
+    assert (first, end) == (0, len(texts)) and all(s == sorted(set(s)) for s in sets)
+    assert [len(s) for s in sets] == [0, 0, 0, 1, 1, 1, 1, 1, 5, 1, 0]  # six windows, of which the first and last are equal
+    assert sets[3] == sets[4] and sets[6] == sets[7] and set(sets[6]) < set(sets[8])
+
+
+def test_pairs_are_confirmed_with_one_intersection(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [2, 3, 4]), (3, [3, 4, 5]), (4, [3, 4, 5, 6, 7])], "doc_id long, shingles array<long>")
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (1, 4), (1, 9)], "a long, b long")
+    confirmed = _confirmed(pairs, sets, 60)
+    assert sorted(map(tuple, confirmed.collect())) == [(1, 2), (3, 4)]
+    assert confirmed._jdf.queryExecution().optimizedPlan().toString().count("array_intersect") == 1
